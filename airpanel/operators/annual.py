@@ -26,26 +26,32 @@ FIRST_ROW_ORDER = ["date_local", "site_num", "poc", "parameter_code", "source_fi
 
 
 def particle_stats(readings: DataFrame, state: str = "Aurelia") -> DataFrame:
-    """Summary statistics of daily means per (year, grp, county) of one state."""
+    """Summary statistics of daily means per (year, grp, county) of one state.
+
+    Three branches, each a chain of aggregates that combine map-side before their shuffle:
+      values:  (group, value) counts -> one window per group -> mean, variance (two-pass, from
+               the counted values), min, max and exact quantiles;
+      days:    distinct (group, day) -> days recorded;
+      labels:  the smallest (day, site, instrument, parameter, file) row of the group.
+    """
     base = (readings.where(F.col("state_name") == state)
                     .select("year", "grp", F.col("county_name").alias("county"), *FIRST_ROW_ORDER,
                             "city_name", "parameter_name", "units_of_measure",
                             F.col("arithmetic_mean").alias("x")))
     g = PARTICLE_GROUP
-    moments = base.groupBy(*g).agg(
-        F.avg("x").alias("avg_val"), F.var_samp("x").alias("variance"),
-        F.min("x").alias("min_val"), F.max("x").alias("max_val"))
-    days = (base.select(*g, "date_local").distinct()
-                .groupBy(*g).agg(F.count(F.lit(1)).alias("days_recorded"),
-                                 F.min("date_local").alias("_first_day")))
-    first_day_rows = base.join(days.select(*g, F.col("_first_day").alias("date_local")), [*g, "date_local"], "left_semi")
-    labels = first_day_rows.groupBy(*g).agg(F.min_by(
-        F.struct(F.col("city_name").alias("city"), F.col("parameter_name").alias("particle"),
-                 F.col("units_of_measure").alias("measurement")),
-        F.struct(*FIRST_ROW_ORDER)).alias("_l")).select(*g, "_l.*")
-    quantiles = exact_quantiles(base, g, "x", PROBS)
-    return (days.join(labels, g).join(moments, g).join(quantiles, g, "left")
-                .select(*PARTICLE_COLUMNS))
+    values = value_summary(base, g, "x")
+    days = base.select(*g, "date_local").distinct().groupBy(*g).agg(F.count(F.lit(1)).alias("days_recorded"))
+    first = F.min(F.struct(*FIRST_ROW_ORDER, F.col("city_name").alias("city"),
+                           F.col("parameter_name").alias("particle"),
+                           F.col("units_of_measure").alias("measurement")))
+    labels = base.groupBy(*g).agg(first.alias("_l")).select(*g, "_l.city", "_l.particle", "_l.measurement")
+    return days.join(labels, g).join(values, g, "left").select(*PARTICLE_COLUMNS)
+
+
+def value_summary(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """avg_val, variance, min_val, max_val and the exact quantiles of ``value`` per group,
+    all from the (group, value) counts of ``exact_quantiles``' pre-aggregate."""
+    return exact_quantiles(df, keys, value, PROBS, moments=True)
 
 
 def approx_particle_stats(readings: DataFrame, accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:

@@ -34,9 +34,14 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     prefix: str = "percentile_",
+    moments: bool = False,
 ) -> DataFrame:
     """One row per group of ``keys`` with a column ``{prefix}{100p}`` for each p in ``probs``.
 
+    With ``moments`` the row also carries avg_val, variance (sample, two-pass: the group mean
+    comes from the window, the squared deviations from the final aggregate), min_val and
+    max_val, computed from the same counted values.
+
     Nulls are ignored; a group without values has no row (join it left to keep it).
     """
     keys = list(keys)
@@ -47,13 +52,16 @@ def exact_quantiles(
     running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (counts
               .withColumn("_hi", F.sum("_c").over(running))
-              .withColumn("_n", F.sum("_c").over(by_group)))
+              .withColumn("_n", F.sum("_c").over(by_group))
+              .withColumn("_mean", F.sum(F.col("_c") * F.col(value)).over(by_group) / F.col("_n")))
 
     def value_at(rank: Column) -> Column:
         hit = (ranked["_hi"] - ranked["_c"] <= rank) & (rank <= ranked["_hi"] - 1)
         return F.max(F.when(hit, F.col(value)))
 
-    aggs = [F.max("_n").alias("_n")]
+    aggs = [F.max("_n").alias("_n"), F.max("_mean").alias("avg_val"),
+            F.sum(F.col("_c") * (F.col(value) - F.col("_mean")) ** 2).alias("_ss"),
+            F.min(value).alias("min_val"), F.max(value).alias("max_val")]
     for i, p in enumerate(probs):
         lo_rank = F.floor(F.lit(float(p)) * (F.col("_n") - 1))
         aggs.append(value_at(lo_rank).alias(f"_lo{i}"))
@@ -61,6 +69,9 @@ def exact_quantiles(
     picked = ranked.groupBy(*keys).agg(*aggs)
 
     out = [F.col(k) for k in keys]
+    if moments:
+        out += [F.col("avg_val"), F.when(F.col("_n") > 1, F.col("_ss") / (F.col("_n") - 1)).alias("variance"),
+                F.col("min_val"), F.col("max_val")]
     for i, p in enumerate(probs):
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
         pos = F.lit(float(p)) * (F.col("_n") - 1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airpanel.operators import annual, ingest
+from airpanel.plans.store import mark_built, stored
 from airpanel.session import HOME_STATE, table_path
 from airpanel.sources import sinks
 from airpanel.sources.tables import read_table
@@ -41,6 +42,12 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings
 
 
+def _write_readings(spark: SparkSession, data_dir: str, path: str) -> None:
+    readings, quarantined = ingest.ingest_readings(read_table(spark, data_dir, "daily_reading"))
+    sinks.write_partitioned(readings.select(*READINGS_OUTPUT), path, ["grp", "year"])
+    sinks.write_table(quarantined, table_path(spark, data_dir, "readings_quarantine"))
+
+
 def ingest_daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the daily readings into the readings table (partitioned by grp and year).
 
@@ -48,13 +55,18 @@ def ingest_daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     table beside it. The table is replaced as a whole, so a rerun after a stop gives the same
     result.
     """
-    readings, quarantined = ingest.ingest_readings(read_table(spark, data_dir, "daily_reading"))
     path = table_path(spark, data_dir, "readings")
-    sinks.write_partitioned(readings.select(*READINGS_OUTPUT), path, ["grp", "year"])
-    sinks.write_table(quarantined, table_path(spark, data_dir, "readings_quarantine"))
+    _write_readings(spark, data_dir, path)
+    mark_built(spark, path)
     return sinks.read_back(spark, path, READINGS_SCHEMA, READINGS_OUTPUT)
 
 
+def readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings table (built first if this application has not built it)."""
+    return stored(spark, table_path(spark, data_dir, "readings"), READINGS_SCHEMA, READINGS_OUTPUT,
+                  lambda path: _write_readings(spark, data_dir, path))
+
+
 def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file: rows, exact repeats, superseded revisions, null/NaN/negative means, late rows."""
     return ingest.quality_report(read_table(spark, data_dir, "daily_reading"))
@@ -70,22 +82,28 @@ PARTICLE_STATS_SCHEMA = T.StructType([
 ])
 
 
-def particle_stats_frame(spark: SparkSession, data_dir: str, state: str = HOME_STATE) -> DataFrame:
-    """Yearly particle statistics of one state as a lazy DataFrame (not written)."""
-    return annual.particle_stats(clean_readings(spark, data_dir), state)
+def _write_particle_stats(spark: SparkSession, data_dir: str, state: str, path: str) -> None:
+    sinks.write_partitioned(annual.particle_stats(readings_table(spark, data_dir), state), path, ["year"])
 
 
 def annual_particle_stats(spark: SparkSession, data_dir: str, state: str = HOME_STATE) -> DataFrame:
     """Per (year, source group, county) of one state: labels, distinct days and statistics of daily
-    means, written as the yearly table partitioned by year."""
+    means of the readings table, written as the yearly table partitioned by year."""
     path = table_path(spark, data_dir, f"particle_stats_{state}")
-    sinks.write_partitioned(particle_stats_frame(spark, data_dir, state), path, ["year"])
+    _write_particle_stats(spark, data_dir, state, path)
+    mark_built(spark, path)
     return sinks.read_back(spark, path, PARTICLE_STATS_SCHEMA, annual.PARTICLE_COLUMNS)
 
 
+def particle_stats_table(spark: SparkSession, data_dir: str, state: str = HOME_STATE) -> DataFrame:
+    """The stored yearly particle statistics of one state."""
+    return stored(spark, table_path(spark, data_dir, f"particle_stats_{state}"), PARTICLE_STATS_SCHEMA,
+                  annual.PARTICLE_COLUMNS, lambda path: _write_particle_stats(spark, data_dir, state, path))
+
+
 def approx_particle_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Particle statistics of every state with quantile and distinct-count sketches."""
-    return annual.approx_particle_stats(clean_readings(spark, data_dir))
+    return annual.approx_particle_stats(readings_table(spark, data_dir))
 
 
 AQI_STATS_SCHEMA = T.StructType([

@@ -36,12 +36,12 @@ def _norm(v, digits: int):
         if math.isnan(v):
             return None
         return round(v, digits)
-    if hasattr(v, "item"):
-        return _norm(v.item(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "tolist"):
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
         return tuple(_norm(x, digits) for x in v.tolist())
+    if hasattr(v, "item"):
+        return _norm(v.item(), digits)
     if isinstance(v, pd.Timestamp):
         return v.date()
     return v
