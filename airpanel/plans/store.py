@@ -29,3 +29,8 @@ def stored(spark: SparkSession, path: str, schema: T.StructType, columns: list[s
         build(path)
         mark_built(spark, path)
     return sinks.read_back(spark, path, schema, columns)
+
+
+def is_built(spark: SparkSession, path: str) -> bool:
+    """Whether this application has already written the table at ``path``."""
+    return (spark.sparkContext.applicationId, path) in _built
