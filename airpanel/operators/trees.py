@@ -87,7 +87,7 @@ def leaf_boxes(spark: SparkSession, model_path: str, tree_weights: Sequence[floa
     nodes = (spark.read.parquet(f"{model_path}/data")
              .select("treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
                      F.col("nodeData.split.featureIndex").alias("feature"),
-                     F.col("nodeData.split.leftCategoriesOrThreshold").getItem(0).alias("threshold"))
+                     F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"))
              .toPandas())
     values, los, his = [], [], []
     for tree_id, tree in nodes.groupby("treeID"):

@@ -6,6 +6,8 @@ column that changes type upstream fails loudly instead of silently turning into
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -92,3 +94,15 @@ def table_file(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table of ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_file(data_dir, name))
+
+
+def stream_source(data_dir: str, name: str) -> tuple[str, str | None]:
+    """(folder, file-name filter) to stream one input table from.
+
+    A table stored as a folder of files is streamed as that folder; a table stored as one file
+    is streamed from its parent folder with a filter that admits only that file name.
+    """
+    path = table_file(data_dir, name)
+    if os.path.isdir(path) or "://" in path:
+        return path, None
+    return os.path.dirname(path) or ".", os.path.basename(path)

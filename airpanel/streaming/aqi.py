@@ -37,11 +37,14 @@ def upsert_daily_aqi(spark: SparkSession, batch: DataFrame, daily_path: str, sta
 
 
 def start_aqi_stats_stream(spark: SparkSession, source: str, daily_path: str, stats_path: str, checkpoint: str,
-                           state: str, schema: T.StructType, max_files_per_trigger: int | None = None):
+                           state: str, schema: T.StructType, max_files_per_trigger: int | None = None,
+                           file_filter: str | None = None):
     """Stream daily AQI files from ``source`` until none are left, keeping the statistics current."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_filter:
+        reader = reader.option("pathGlobFilter", file_filter)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         upsert_daily_aqi(batch.sparkSession, batch, daily_path, stats_path, state, schema)

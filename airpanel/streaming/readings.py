@@ -108,7 +108,8 @@ def refresh_particle_stats(spark: SparkSession, readings_path: str, stats_path:
 
 
 def start_readings_stream(spark: SparkSession, source: str, path: str, checkpoint: str, quarantine_path: str,
-                          schema: T.StructType, max_files_per_trigger: int | None = None):
+                          schema: T.StructType, max_files_per_trigger: int | None = None,
+                          file_filter: str | None = None):
     """Stream raw reading files from ``source`` into the readings table until none are left.
 
     The stream's own checkpoint records which files each micro-batch took, so a restart resumes
@@ -117,6 +118,8 @@ def start_readings_stream(spark: SparkSession, source: str, path: str, checkpoin
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_filter:
+        reader = reader.option("pathGlobFilter", file_filter)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         upsert_readings(batch.sparkSession, batch, path, quarantine_path, batch_id)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pandas as pd
@@ -45,6 +46,14 @@ def _frame(spark, rows: list[dict]):
         spark.createDataFrame([], SCHEMAS["daily_reading"])
 
 
+def _drop_file(df, folder: str, name: str) -> None:
+    """Write ``df`` as one parquet file named ``name`` inside ``folder`` (typed by Spark)."""
+    staging = tempfile.mkdtemp(prefix="file-")
+    df.coalesce(1).write.mode("overwrite").parquet(os.path.join(staging, "out"))
+    part = [f for f in os.listdir(os.path.join(staging, "out")) if f.endswith(".parquet")][0]
+    shutil.move(os.path.join(staging, "out", part), os.path.join(folder, name))
+
+
 def _expected(spark, rows: list[dict]) -> list[tuple]:
     readings, _ = ingest.ingest_readings(_frame(spark, rows))
     return sorted(tuple(r) for r in readings.select(*ingest.READING_KEY, "arithmetic_mean", "date_of_last_change",
@@ -76,12 +85,12 @@ def test_stream_one_file_per_batch_and_restart(spark):
     batches = _batches()
     os.makedirs(source)
     for i, rows in enumerate(batches[:2]):
-        _frame(spark, rows).toPandas().to_parquet(os.path.join(source, f"part-{i}.parquet"))
+        _drop_file(_frame(spark, rows), source, f"part-{i}.parquet")
     schema = SCHEMAS["daily_reading"]
     R.start_readings_stream(spark, source, path, checkpoint, quarantine, schema, 1).awaitTermination()
     assert _got(R.read_readings(spark, path)) == _expected(spark, batches[0] + batches[1])
     # a new file after a stop: the restarted stream takes only the new file
-    _frame(spark, batches[2]).toPandas().to_parquet(os.path.join(source, "part-2.parquet"))
+    _drop_file(_frame(spark, batches[2]), source, "part-2.parquet")
     R.start_readings_stream(spark, source, path, checkpoint, quarantine, schema, 1).awaitTermination()
     assert _got(R.read_readings(spark, path)) == _expected(spark, [r for b in batches for r in b])
 
@@ -104,8 +113,7 @@ def test_aqi_stream_matches_batch_statistics(spark):
                [_aqi("Elk", D(2019, 1, 9), 300, 3)]]
     names = [f.name for f in schema.fields]
     for i, rows in enumerate(batches):
-        spark.createDataFrame(pd.DataFrame(rows)[names], schema).toPandas().to_parquet(
-            os.path.join(source, f"part-{i}.parquet"))
+        _drop_file(spark.createDataFrame(pd.DataFrame(rows)[names], schema), source, f"part-{i}.parquet")
     stats = os.path.join(work, "stats")
     aqi_stream.start_aqi_stats_stream(spark, source, os.path.join(work, "daily"), stats, os.path.join(work, "cp"),
                                       "Aurelia", schema, 1).awaitTermination()
