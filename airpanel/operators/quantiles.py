@@ -1,16 +1,17 @@
 """Exact grouped quantiles that survive a hot group.
 
 Spark's ``percentile`` keeps one in-memory value->count map per group and merges it in a
-single task, so a county holding a tenth of all readings would have to fit in one executor.
-Here the work is split in two steps that both scale:
+single task, and a plain window over a group's sorted values sorts the whole group in one
+task; a county holding a tenth of all readings would have to fit in one executor either way.
+Here every step is either a combining aggregate or works on a bounded slice of a group:
 
-1. ``groupBy(keys, value).count()`` — a hash aggregate with map-side combine. Repeated values
-   of a hot group collapse before the shuffle, so the shuffle carries at most one row per
-   distinct value per map task.
-2. A running sum of those counts over ``value`` inside each group (a sort-based window that
-   spills to disk) gives every distinct value its rank interval ``[hi - c, hi - 1]``; the
-   order statistics at ``floor(p*(n-1))`` and the next rank are then picked with one
-   aggregate over the same partitioning (no further exchange).
+1. ``groupBy(keys, value).count()`` - repeated values collapse map-side before the shuffle.
+2. Per group: count, mean, min and max (one small row per group).
+3. Each counted value goes to one of ``buckets`` equal-width buckets between the group's min
+   and max; per-bucket counts (at most ``buckets`` rows per group) are summed cumulatively,
+   which tells for each target rank the one bucket that holds it and the rank at its start.
+4. Only the counted values of those buckets (at most two per quantile) are sorted, each
+   bucket on its own, to read the values at the target ranks.
 
 The result interpolates linearly at position ``p*(n-1)`` of the sorted values, the same rule
 as numpy's default, Spark's ``percentile`` and DuckDB's ``quantile_cont``.
@@ -20,14 +21,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BUCKETS = 4096
+
 
 def _name(p: float, prefix: str) -> str:
     return f"{prefix}{int(round(p * 100))}"
 
 
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on ``keys`` treating null keys as equal (groupBy keeps a null-key group)."""
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys]
+    return left.join(renamed, cond).drop(*[f"_rk_{k}" for k in keys])
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -35,46 +46,67 @@ def exact_quantiles(
     probs: Sequence[float],
     prefix: str = "percentile_",
     moments: bool = False,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """One row per group of ``keys`` with a column ``{prefix}{100p}`` for each p in ``probs``.
 
-    With ``moments`` the row also carries avg_val, variance (sample, two-pass: the group mean
-    comes from the window, the squared deviations from the final aggregate), min_val and
-    max_val, computed from the same counted values.
+    With ``moments`` the row also carries avg_val, variance (sample, two-pass: squared
+    deviations from the group mean), min_val and max_val, computed from the same counted values.
 
-    Nulls are ignored; a group without values has no row (join it left to keep it).
+    Nulls are ignored; a group without values has no row (join it left to keep it). Group-level
+    tables hold one row per group, so the joins with them are broadcast when they are small.
     """
     keys = list(keys)
-    counts = (df.where(F.col(value).isNotNull())
+    if not keys:
+        whole_table = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, prefix, moments, buckets)
+        return whole_table.drop("_all")
+    x = F.col(value)
+    counts = (df.where(x.isNotNull())
                 .groupBy(*keys, value)
                 .agg(F.count(F.lit(1)).alias("_c")))
-    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts
-              .withColumn("_hi", F.sum("_c").over(running))
-              .withColumn("_n", F.sum("_c").over(by_group))
-              .withColumn("_mean", F.sum(F.col("_c") * F.col(value)).over(by_group) / F.col("_n")))
-
-    def value_at(rank: Column) -> Column:
-        hit = (ranked["_hi"] - ranked["_c"] <= rank) & (rank <= ranked["_hi"] - 1)
-        return F.max(F.when(hit, F.col(value)))
-
-    aggs = [F.max("_n").alias("_n"), F.max("_mean").alias("avg_val"),
-            F.sum(F.col("_c") * (F.col(value) - F.col("_mean")) ** 2).alias("_ss"),
-            F.min(value).alias("min_val"), F.max(value).alias("max_val")]
-    for i, p in enumerate(probs):
-        lo_rank = F.floor(F.lit(float(p)) * (F.col("_n") - 1))
-        aggs.append(value_at(lo_rank).alias(f"_lo{i}"))
-        aggs.append(value_at(lo_rank + 1).alias(f"_hi{i}"))
-    picked = ranked.groupBy(*keys).agg(*aggs)
+    targets = []
+    for p in probs:
+        lo = F.floor(F.lit(float(p)) * (F.col("_n") - 1)).cast("long")
+        targets += [lo, F.least(lo + 1, F.col("_n") - 1)]
+    stats = (counts.groupBy(*keys)
+                   .agg(F.sum("_c").alias("_n"), (F.sum(F.col("_c") * x) / F.sum("_c")).alias("_mean"),
+                        F.min(x).alias("_min"), F.max(x).alias("_max"))
+                   .withColumn("_ranks", F.array(*targets)))
+    span = F.col("_max") - F.col("_min")
+    bucket = F.when(span > 0, F.least(F.lit(buckets - 1),
+                                      F.floor((x - F.col("_min")) / span * buckets).cast("int"))).otherwise(F.lit(0))
+    placed = (_join_on_keys(counts, stats.select(*keys, "_min", "_max", "_mean"), keys)
+              .select(*keys, value, "_c", "_mean", bucket.alias("_b")))
+
+    sums = placed.groupBy(*keys).agg(F.sum(F.col("_c") * (x - F.col("_mean")) ** 2).alias("_ss"))
+
+    per_bucket = placed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    upto = Window.partitionBy(*keys).orderBy("_b")
+    cum = per_bucket.withColumn("_top", F.sum("_bc").over(upto.rowsBetween(Window.unboundedPreceding, 0)))
+    base = F.col("_top") - F.col("_bc")
+    hits = (_join_on_keys(cum, stats.select(*keys, "_ranks"), keys)
+            .select(*keys, "_b", base.alias("_base"),
+                    F.posexplode(F.col("_ranks")).alias("_t", "_r"))
+            .where((F.col("_r") >= F.col("_base")) & (F.col("_r") < F.col("_base") + F.col("_bc"))))
+
+    # Only buckets holding a target rank are read again; each is sorted on its own.
+    cand = _join_on_keys(placed.select(*keys, "_b", value, "_c"), hits, [*keys, "_b"])
+    within = Window.partitionBy(*keys, "_b", "_t").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    top = F.col("_base") + F.sum("_c").over(within)
+    found = (cand.withColumn("_end", top)
+                 .where((F.col("_end") - F.col("_c") <= F.col("_r")) & (F.col("_r") <= F.col("_end") - 1)))
+    picked = found.groupBy(*keys).agg(*[F.max(F.when(F.col("_t") == j, x)).alias(f"_v{j}")
+                                        for j in range(2 * len(probs))])
 
+    whole = _join_on_keys(_join_on_keys(stats, sums, keys), picked, keys)
     out = [F.col(k) for k in keys]
     if moments:
-        out += [F.col("avg_val"), F.when(F.col("_n") > 1, F.col("_ss") / (F.col("_n") - 1)).alias("variance"),
-                F.col("min_val"), F.col("max_val")]
+        out += [F.col("_mean").alias("avg_val"),
+                F.when(F.col("_n") > 1, F.col("_ss") / (F.col("_n") - 1)).alias("variance"),
+                F.col("_min").alias("min_val"), F.col("_max").alias("max_val")]
     for i, p in enumerate(probs):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        lo, hi = F.col(f"_v{2 * i}"), F.col(f"_v{2 * i + 1}")
         pos = F.lit(float(p)) * (F.col("_n") - 1)
         frac = pos - F.floor(pos)
         out.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(_name(p, prefix)))
-    return picked.select(*out)
+    return whole.select(*out)
