@@ -28,11 +28,11 @@ FIRST_ROW_ORDER = ["date_local", "site_num", "poc", "parameter_code", "source_fi
 def particle_stats(readings: DataFrame, state: str = "Aurelia") -> DataFrame:
     """Summary statistics of daily means per (year, grp, county) of one state.
 
-    Three branches, each a chain of aggregates that combine map-side before their shuffle:
-      values:  (group, value) counts -> one window per group -> mean, variance (two-pass, from
-               the counted values), min, max and exact quantiles;
-      days:    distinct (group, day) -> days recorded;
-      labels:  the smallest (day, site, instrument, parameter, file) row of the group.
+    Two branches, each a chain of aggregates that combine map-side before their shuffle:
+      values:  (group, value) counts -> mean, variance (two-pass, from the counted values), min,
+               max and exact quantiles by bucketed selection (see ``exact_quantiles``);
+      labels:  distinct days recorded and the smallest (day, site, instrument, parameter, file)
+               row of the group, in one aggregate.
     """
     base = (readings.where(F.col("state_name") == state)
                     .select("year", "grp", F.col("county_name").alias("county"), *FIRST_ROW_ORDER,
@@ -40,12 +40,14 @@ def particle_stats(readings: DataFrame, state: str = "Aurelia") -> DataFrame:
                             F.col("arithmetic_mean").alias("x")))
     g = PARTICLE_GROUP
     values = value_summary(base, g, "x")
-    days = base.select(*g, "date_local").distinct().groupBy(*g).agg(F.count(F.lit(1)).alias("days_recorded"))
     first = F.min(F.struct(*FIRST_ROW_ORDER, F.col("city_name").alias("city"),
                            F.col("parameter_name").alias("particle"),
                            F.col("units_of_measure").alias("measurement")))
-    labels = base.groupBy(*g).agg(first.alias("_l")).select(*g, "_l.city", "_l.particle", "_l.measurement")
-    return days.join(labels, g).join(values, g, "left").select(*PARTICLE_COLUMNS)
+    # Distinct days and the first row's labels come from one pass: the distinct count is planned
+    # as a (group, day) pre-aggregate beside the partial min, both combining map-side.
+    labels = (base.groupBy(*g).agg(F.count_distinct("date_local").alias("days_recorded"), first.alias("_l"))
+                  .select(*g, "days_recorded", "_l.city", "_l.particle", "_l.measurement"))
+    return labels.join(values, g, "left").select(*PARTICLE_COLUMNS)
 
 
 def value_summary(df: DataFrame, keys: list[str], value: str) -> DataFrame:

@@ -5,7 +5,8 @@ single task, and a plain window over a group's sorted values sorts the whole gro
 task; a county holding a tenth of all readings would have to fit in one executor either way.
 Here every step is either a combining aggregate or works on a bounded slice of a group:
 
-1. ``groupBy(keys, value).count()`` - repeated values collapse map-side before the shuffle.
+1. ``groupBy(keys, value).count()`` - repeated values collapse map-side before the shuffle;
+   the counted values are checkpointed, as every later step reads them.
 2. Per group: count, mean, min and max (one small row per group).
 3. Each counted value goes to one of ``buckets`` equal-width buckets between the group's min
    and max; per-bucket counts (at most ``buckets`` rows per group) are summed cumulatively,
@@ -24,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airpanel.session import shared_dir
+
 BUCKETS = 4096
 
 
@@ -61,9 +64,13 @@ def exact_quantiles(
         whole_table = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, prefix, moments, buckets)
         return whole_table.drop("_all")
     x = F.col(value)
+    # Every later step reads the counted values: written once to the checkpoint folder, so the
+    # input is scanned once and the lineage below starts from stored files.
+    shared_dir(df.sparkSession)
     counts = (df.where(x.isNotNull())
                 .groupBy(*keys, value)
-                .agg(F.count(F.lit(1)).alias("_c")))
+                .agg(F.count(F.lit(1)).alias("_c"))
+                .checkpoint())
     targets = []
     for p in probs:
         lo = F.floor(F.lit(float(p)) * (F.col("_n") - 1)).cast("long")
