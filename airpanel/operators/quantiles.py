@@ -8,9 +8,11 @@ Here every step is either a combining aggregate or works on a bounded slice of a
 1. ``groupBy(keys, value).count()`` - repeated values collapse map-side before the shuffle;
    the counted values are checkpointed, as every later step reads them.
 2. Per group: count, mean, min and max (one small row per group).
-3. Each counted value goes to one of ``buckets`` equal-width buckets between the group's min
-   and max; per-bucket counts (at most ``buckets`` rows per group) are summed cumulatively,
-   which tells for each target rank the one bucket that holds it and the rank at its start.
+3. If every group has few enough distinct values for one task (``one_task_values``), a single
+   window per group ranks them and step 4 is skipped. Otherwise each counted value goes to one
+   of ``buckets`` equal-width buckets between the group's min and max; per-bucket counts (at
+   most ``buckets`` rows per group) are summed cumulatively, which tells for each target rank
+   the one bucket that holds it and the rank at its start.
 4. Only the counted values of those buckets (at most two per quantile) are sorted, each
    bucket on its own, to read the values at the target ranks.
 
@@ -28,6 +30,8 @@ from pyspark.sql import functions as F
 from airpanel.session import shared_dir
 
 BUCKETS = 4096
+# Distinct values of one group that a single task sorts comfortably (a few hundred MB, spillable).
+ONE_TASK_VALUES = 5_000_000
 
 
 def _name(p: float, prefix: str) -> str:
@@ -42,6 +46,48 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return left.join(renamed, cond).drop(*[f"_rk_{k}" for k in keys])
 
 
+def _interpolated(probs: Sequence[float], prefix: str, value_at) -> list:
+    out = []
+    for i, p in enumerate(probs):
+        lo, hi = value_at(2 * i), value_at(2 * i + 1)
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        frac = pos - F.floor(pos)
+        out.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(_name(p, prefix)))
+    return out
+
+
+def _by_window(counts: DataFrame, keys: list[str], value: str, probs: Sequence[float], prefix: str,
+               moments: bool) -> DataFrame:
+    """Every group small enough for one task: one window over each group's counted values gives
+    the rank interval of every value, and one aggregate on the same partitioning picks the values
+    at the target ranks."""
+    x = F.col(value)
+    group = Window.partitionBy(*keys)
+    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (counts.withColumn("_top", F.sum("_c").over(running))
+                    .withColumn("_n", F.sum("_c").over(group))
+                    .withColumn("_mean", F.sum(F.col("_c") * x).over(group) / F.col("_n")))
+    ranks = []
+    for p in probs:
+        lo = F.floor(F.lit(float(p)) * (F.col("_n") - 1))
+        ranks += [lo, F.least(lo + 1, F.col("_n") - 1)]
+    picks = [F.max(F.when((F.col("_top") - F.col("_c") <= r) & (r <= F.col("_top") - 1), x)).alias(f"_v{j}")
+             for j, r in enumerate(ranks)]
+    picked = ranked.groupBy(*keys).agg(
+        F.max("_n").alias("_n"), F.max("_mean").alias("_mean"),
+        F.sum(F.col("_c") * (x - F.col("_mean")) ** 2).alias("_ss"),
+        F.min(x).alias("_min"), F.max(x).alias("_max"), *picks)
+    return picked.select(*keys, *_moments(moments), *_interpolated(probs, prefix, lambda j: F.col(f"_v{j}")))
+
+
+def _moments(moments: bool) -> list:
+    if not moments:
+        return []
+    return [F.col("_mean").alias("avg_val"),
+            F.when(F.col("_n") > 1, F.col("_ss") / (F.col("_n") - 1)).alias("variance"),
+            F.col("_min").alias("min_val"), F.col("_max").alias("max_val")]
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -50,6 +96,7 @@ def exact_quantiles(
     prefix: str = "percentile_",
     moments: bool = False,
     buckets: int = BUCKETS,
+    one_task_values: int = ONE_TASK_VALUES,
 ) -> DataFrame:
     """One row per group of ``keys`` with a column ``{prefix}{100p}`` for each p in ``probs``.
 
@@ -61,7 +108,8 @@ def exact_quantiles(
     """
     keys = list(keys)
     if not keys:
-        whole_table = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, prefix, moments, buckets)
+        whole_table = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, prefix, moments,
+                                      buckets, one_task_values)
         return whole_table.drop("_all")
     x = F.col(value)
     # Every later step reads the counted values: written once to the checkpoint folder, so the
@@ -71,6 +119,9 @@ def exact_quantiles(
                 .groupBy(*keys, value)
                 .agg(F.count(F.lit(1)).alias("_c"))
                 .checkpoint())
+    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if widest <= one_task_values:
+        return _by_window(counts, keys, value, probs, prefix, moments)
     targets = []
     for p in probs:
         lo = F.floor(F.lit(float(p)) * (F.col("_n") - 1)).cast("long")
@@ -106,14 +157,4 @@ def exact_quantiles(
                                         for j in range(2 * len(probs))])
 
     whole = _join_on_keys(_join_on_keys(stats, sums, keys), picked, keys)
-    out = [F.col(k) for k in keys]
-    if moments:
-        out += [F.col("_mean").alias("avg_val"),
-                F.when(F.col("_n") > 1, F.col("_ss") / (F.col("_n") - 1)).alias("variance"),
-                F.col("_min").alias("min_val"), F.col("_max").alias("max_val")]
-    for i, p in enumerate(probs):
-        lo, hi = F.col(f"_v{2 * i}"), F.col(f"_v{2 * i + 1}")
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        frac = pos - F.floor(pos)
-        out.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(_name(p, prefix)))
-    return whole.select(*out)
+    return whole.select(*keys, *_moments(moments), *_interpolated(probs, prefix, lambda j: F.col(f"_v{j}")))

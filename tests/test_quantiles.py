@@ -26,10 +26,10 @@ def _data(spark):
     return pdf, df
 
 
-@pytest.mark.parametrize("buckets", [4096, 7, 1])
-def test_matches_pandas(spark, buckets):
+@pytest.mark.parametrize("buckets,one_task", [(4096, 0), (7, 0), (1, 0), (4096, 10**9)])
+def test_matches_pandas(spark, buckets, one_task):
     pdf, df = _data(spark)
-    got = (exact_quantiles(df, ["g", "h"], "x", PROBS, moments=True, buckets=buckets)
+    got = (exact_quantiles(df, ["g", "h"], "x", PROBS, moments=True, buckets=buckets, one_task_values=one_task)
            .toPandas().sort_values(["g", "h"]).reset_index(drop=True))
     want = (pdf.dropna().groupby(["g", "h"])["x"]
             .agg([lambda s, p=p: s.quantile(p) for p in PROBS] + ["mean", "var", "min", "max"]).reset_index())
@@ -38,7 +38,8 @@ def test_matches_pandas(spark, buckets):
     assert np.allclose(np.nan_to_num(got[cols].to_numpy(float)), np.nan_to_num(want.iloc[:, 2:].to_numpy(float)))
 
 
-def test_without_keys(spark):
+@pytest.mark.parametrize("one_task", [0, 10**9])
+def test_without_keys(spark, one_task):
     pdf, df = _data(spark)
-    row = exact_quantiles(df, [], "x", PROBS).collect()[0]
+    row = exact_quantiles(df, [], "x", PROBS, one_task_values=one_task).collect()[0]
     assert np.allclose([row[f"percentile_{int(p * 100)}"] for p in PROBS], pdf.x.quantile(PROBS).to_numpy())
