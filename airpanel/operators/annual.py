@@ -99,3 +99,31 @@ def aqi_stats(daily_aqi: DataFrame, state: str = "Aurelia") -> DataFrame:
                         "avg_val", "variance", "min_val",
                         *[F.col("_q")[i].alias(c) for i, c in enumerate(QUANTILE_COLUMNS)],
                         "max_val", "sites_avg"))
+
+
+RECONCILE_COLUMNS = ["state", "county", "year", "daily_days", "summary_days", "daily_good", "summary_good",
+                     "days_diff", "good_diff"]
+
+
+def aqi_day_reconciliation(daily: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Days with an AQI and good days per county-year, counted from the daily rows (one per county
+    and day) next to the yearly summary's figures, with the differences.
+
+    Both sides are aggregated to one row per (state, county, year) before a full outer join, so
+    county-years present on one side only appear with nulls on the other. State names are
+    compared case-insensitively; the summaries' case variants of a county-year collapse to one.
+    """
+    day_side = (daily.groupBy(F.lower("state_name").alias("_s"), F.col("county_name").alias("county"),
+                              F.year("date").alias("year"))
+                     .agg(F.min("state_name").alias("_sd"),
+                          F.count_distinct("date").alias("daily_days"),
+                          F.count_distinct(F.when(F.col("category") == "Good", F.col("date"))).alias("daily_good")))
+    sum_side = (summaries.groupBy(F.lower("state").alias("_s"), "county", "year")
+                         .agg(F.min("state").alias("_ss"), F.max("days_with_aqi").alias("summary_days"),
+                              F.max("good_days").alias("summary_good")))
+    joined = day_side.join(sum_side, ["_s", "county", "year"], "full")
+    return joined.select(
+        F.coalesce(F.col("_sd"), F.col("_ss")).alias("state"), "county", F.col("year").cast("int").alias("year"),
+        "daily_days", "summary_days", "daily_good", "summary_good",
+        (F.col("daily_days") - F.col("summary_days")).alias("days_diff"),
+        (F.col("daily_good") - F.col("summary_good")).alias("good_diff"))

@@ -166,6 +166,12 @@ def skipped_annual_files(spark: SparkSession, data_dir: str) -> DataFrame:
                .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def aqi_day_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county-year: days and good days from the daily AQI rows against the yearly summaries."""
+    daily = ingest.ingest_aqi(read_table(spark, data_dir, "daily_aqi"))
+    return annual.aqi_day_reconciliation(daily, annual_aqi_rows(spark, data_dir))
+
+
 def load_annual_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the yearly county AQI summaries; the skipped files and their row counts are written
     beside the result so the loss is visible."""
@@ -280,3 +286,17 @@ SELECT f.source_file, f.rows, f.rows - d.distinct_rows AS exact_repeats, d.disti
        f.null_means, f.nan_means, f.negative_means, f.late_rows
 FROM f JOIN d USING (source_file) JOIN k USING (source_file)
 """
+
+AQI_DAY_RECONCILIATION_SQL = f"""WITH d AS ({INGEST_DAILY_AQI_SQL}),
+ds AS (SELECT lower(state_name) AS s, county_name AS county, CAST(year(date) AS INTEGER) AS year,
+              min(state_name) AS sd, count(DISTINCT date) AS daily_days,
+              count(DISTINCT CASE WHEN category = 'Good' THEN date END) AS daily_good
+       FROM d GROUP BY 1, 2, 3),
+{ANNUAL_AQI_CTE},
+ss AS (SELECT lower(state) AS s, county, year, min(state) AS st, max(days_with_aqi) AS summary_days,
+              max(good_days) AS summary_good
+       FROM annual GROUP BY 1, 2, 3)
+SELECT coalesce(ds.sd, ss.st) AS state, coalesce(ds.county, ss.county) AS county, coalesce(ds.year, ss.year) AS year,
+       daily_days, summary_days, daily_good, summary_good,
+       daily_days - summary_days AS days_diff, daily_good - summary_good AS good_diff
+FROM ds FULL OUTER JOIN ss ON ds.s = ss.s AND ds.county = ss.county AND ds.year = ss.year"""
