@@ -96,7 +96,7 @@ def exact_quantiles(
     prefix: str = "percentile_",
     moments: bool = False,
     buckets: int = BUCKETS,
-    one_task_values: int = ONE_TASK_VALUES,
+    one_task_values: int | None = None,
 ) -> DataFrame:
     """One row per group of ``keys`` with a column ``{prefix}{100p}`` for each p in ``probs``.
 
@@ -107,6 +107,8 @@ def exact_quantiles(
     tables hold one row per group, so the joins with them are broadcast when they are small.
     """
     keys = list(keys)
+    if one_task_values is None:
+        one_task_values = ONE_TASK_VALUES
     if not keys:
         whole_table = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, prefix, moments,
                                       buckets, one_task_values)

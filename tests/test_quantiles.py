@@ -43,3 +43,14 @@ def test_without_keys(spark, one_task):
     pdf, df = _data(spark)
     row = exact_quantiles(df, [], "x", PROBS, one_task_values=one_task).collect()[0]
     assert np.allclose([row[f"percentile_{int(p * 100)}"] for p in PROBS], pdf.x.quantile(PROBS).to_numpy())
+
+
+def test_particle_statistics_through_buckets(spark, small_dir, odd_dir, monkeypatch):
+    """The bucketed path (used when a group is too large for one task) on the real tables."""
+    from airpanel.operators import quantiles
+    from airpanel.plans import exposure
+    from compare import assert_same
+
+    monkeypatch.setattr(quantiles, "ONE_TASK_VALUES", 0)
+    for data_dir in (small_dir, odd_dir):
+        assert_same(exposure.annual_particle_stats(spark, data_dir), data_dir, exposure.ANNUAL_PARTICLE_STATS_SQL)
