@@ -13,8 +13,9 @@ Here every step is either a combining aggregate or works on a bounded slice of a
    of ``buckets`` equal-width buckets between the group's min and max; per-bucket counts (at
    most ``buckets`` rows per group) are summed cumulatively, which tells for each target rank
    the one bucket that holds it and the rank at its start.
-4. Only the counted values of those buckets (at most two per quantile) are sorted, each
-   bucket on its own, to read the values at the target ranks.
+4. A bucket that still holds more distinct values than one task should sort is cut again
+   between its own min and max, level by level, until it is small; then only the values of
+   the final ranges (at most two per quantile) are sorted, each on its own.
 
 The result interpolates linearly at position ``p*(n-1)`` of the sorted values, the same rule
 as numpy's default, Spark's ``percentile`` and DuckDB's ``quantile_cont``.
@@ -80,6 +81,41 @@ def _by_window(counts: DataFrame, keys: list[str], value: str, probs: Sequence[f
     return picked.select(*keys, *_moments(moments), *_interpolated(probs, prefix, lambda j: F.col(f"_v{j}")))
 
 
+MAX_LEVELS = 64
+
+
+def _narrow(counts: DataFrame, state: DataFrame, keys: list[str], value: str, buckets: int,
+            limit: int) -> DataFrame:
+    """Narrow every target whose value range still holds more than ``limit`` distinct values.
+
+    ``state`` has one row per (group, target): the target rank ``_r``, the value range
+    [``_lo``, ``_hi``] that holds it, the number of values below the range ``_base`` and the
+    distinct values in the range ``_bd``. A wide range is cut into ``buckets`` equal parts and
+    replaced by the part holding the rank; each level shrinks the range at least ``buckets``-fold,
+    so values concentrated by outliers are split in a few levels.
+    """
+    x = F.col(value)
+    for _ in range(MAX_LEVELS):
+        wide = state.where(F.col("_bd") > limit)
+        if wide.isEmpty():
+            break
+        span = F.col("_hi") - F.col("_lo")
+        part = F.least(F.lit(buckets - 1), F.floor((x - F.col("_lo")) / span * buckets).cast("int"))
+        rows = (_join_on_keys(counts, wide.select(*keys, "_t", "_r", "_base", "_lo", "_hi"), keys)
+                .where((x >= F.col("_lo")) & (x <= F.col("_hi")))
+                .select(*keys, "_t", "_r", "_base", value, "_c", part.alias("_b")))
+        per_part = (rows.groupBy(*keys, "_t", "_r", "_base", "_b")
+                        .agg(F.sum("_c").alias("_bc"), F.count(F.lit(1)).alias("_bd"),
+                             F.min(x).alias("_lo"), F.max(x).alias("_hi")))
+        upto = Window.partitionBy(*keys, "_t").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+        start = F.col("_base") + F.sum("_bc").over(upto) - F.col("_bc")
+        chosen = (per_part.withColumn("_start", start)
+                          .where((F.col("_start") <= F.col("_r")) & (F.col("_r") < F.col("_start") + F.col("_bc")))
+                          .select(*keys, "_t", "_r", F.col("_start").alias("_base"), "_bd", "_lo", "_hi"))
+        state = state.where(F.col("_bd") <= limit).unionByName(chosen).checkpoint()
+    return state
+
+
 def _moments(moments: bool) -> list:
     if not moments:
         return []
@@ -140,18 +176,23 @@ def exact_quantiles(
 
     sums = placed.groupBy(*keys).agg(F.sum(F.col("_c") * (x - F.col("_mean")) ** 2).alias("_ss"))
 
-    per_bucket = placed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    per_bucket = placed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"), F.count(F.lit(1)).alias("_bd"),
+                                                  F.min(x).alias("_lo"), F.max(x).alias("_hi"))
     upto = Window.partitionBy(*keys).orderBy("_b")
     cum = per_bucket.withColumn("_top", F.sum("_bc").over(upto.rowsBetween(Window.unboundedPreceding, 0)))
     base = F.col("_top") - F.col("_bc")
-    hits = (_join_on_keys(cum, stats.select(*keys, "_ranks"), keys)
-            .select(*keys, "_b", base.alias("_base"),
-                    F.posexplode(F.col("_ranks")).alias("_t", "_r"))
-            .where((F.col("_r") >= F.col("_base")) & (F.col("_r") < F.col("_base") + F.col("_bc"))))
-
-    # Only buckets holding a target rank are read again; each is sorted on its own.
-    cand = _join_on_keys(placed.select(*keys, "_b", value, "_c"), hits, [*keys, "_b"])
-    within = Window.partitionBy(*keys, "_b", "_t").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    state = (_join_on_keys(cum, stats.select(*keys, "_ranks"), keys)
+             .select(*keys, base.alias("_base"), "_bc", "_bd", "_lo", "_hi",
+                     F.posexplode(F.col("_ranks")).alias("_t", "_r"))
+             .where((F.col("_r") >= F.col("_base")) & (F.col("_r") < F.col("_base") + F.col("_bc")))
+             .select(*keys, "_t", "_r", "_base", "_bd", "_lo", "_hi")
+             .checkpoint())
+    state = _narrow(counts, state, keys, value, max(2, buckets), max(1, one_task_values))
+
+    # Only the values inside each target's final range are read again; each range is sorted on its own.
+    cand = (_join_on_keys(counts, state.select(*keys, "_t", "_r", "_base", "_lo", "_hi"), keys)
+            .where((x >= F.col("_lo")) & (x <= F.col("_hi"))))
+    within = Window.partitionBy(*keys, "_t").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     top = F.col("_base") + F.sum("_c").over(within)
     found = (cand.withColumn("_end", top)
                  .where((F.col("_end") - F.col("_c") <= F.col("_r")) & (F.col("_r") <= F.col("_end") - 1)))
