@@ -1,7 +1,10 @@
 """Writers for result tables.
 
 Yearly tables are written partitioned so that readers prune by year (and group or metric)
-and so that an incremental refresh rewrites only the partitions it touched.
+and so that an incremental refresh rewrites only the partitions it touched. Before a
+partitioned write the rows are rebalanced on the partition columns: adaptive execution then
+splits a large partition value over several tasks and packs small ones together, so each
+folder gets a few well-sized files instead of one file per upstream task.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import types as T
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
     """Replace the table at ``path`` with ``df``, one folder per partition value."""
-    (df.write.mode(mode)
+    (df.hint("rebalance", *partition_by).write.mode(mode)
        .option("partitionOverwriteMode", "static")
        .partitionBy(*partition_by)
        .parquet(path))
@@ -20,7 +23,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: s
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; all others stay as they are."""
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
