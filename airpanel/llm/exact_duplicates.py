@@ -138,3 +138,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its group of exact copies."""
     return exact_duplicates(tables.read(spark, data_dir, "documents"))
+
+
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns included, of which one stays for each distinct text."""
+    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("kept_id"), "text_sha256")
+    own = F.sha2(F.translate(F.coalesce(F.col(text_col), F.lit("")), tables.SPACES, ""), 256)
+    marked = docs.withColumn("_own_sha256", own)
+    same = marked[id_col].eqNullSafe(kept["kept_id"]) & (marked["_own_sha256"] == kept["text_sha256"])
+    return marked.join(kept, same, "left_semi").dropDuplicates([id_col, "_own_sha256"]).select(*docs.columns)

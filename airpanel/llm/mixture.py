@@ -135,6 +135,23 @@ def first_words(text: Column, count: Column) -> Column:
     return F.pandas_udf(cuts, "string")(text, count)
 
 
+def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The mixture itself, with the columns of ``docs``: each row as often as the mixture takes it whole.
+
+    Where the last block ends inside a document, a row with its first words follows, and n_chars, if
+    there is one, is counted anew. Documents without words are left out; rows with one id are taken alike.
+    """
+    taken = (mixture(docs, id_col=id_col, text_col=text_col, **options).where("taken > 0").groupBy(id_col)
+             .agg(F.max(F.struct("taken", "size")).alias("_mix")).withColumnRenamed(id_col, "_mixed_id"))
+    rows = docs.join(taken, docs[id_col].eqNullSafe(taken["_mixed_id"]))
+    whole, rest = F.floor(F.col("_mix.taken") / F.col("_mix.size")).cast("int"), F.col("_mix.taken") % F.col("_mix.size")
+    full = rows.where(whole > 0).withColumn("_turn", F.explode(F.sequence(F.lit(1), whole))).select(*docs.columns)
+    part = rows.where(rest > 0).withColumn(text_col, first_words(F.col(text_col), rest))
+    if "n_chars" in docs.columns:
+        part = part.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
+    return full.unionByName(part.select(*docs.columns))
+
+
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mixture of all sources takes."""
     return mixture(tables.read(spark, data_dir, "documents"))

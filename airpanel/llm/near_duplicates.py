@@ -179,13 +179,17 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     member = tables.stored(texts.select("t", "size", "prefix_hash").join(groups, ["size", "prefix_hash"]).select("t", "g"))
     leads = member.where("t = g").select("t")
     posted = (texts.join(leads, "t").select(F.col("t").alias("g"), "size", F.posexplode("prefix").alias("pos", "token")))
-    often = posted.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
+    often = posted.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     posted = tables.stored(posted.join(often, "token"))
 
-    # First each group meets one leader per token among groups of about its size.
+    # First each group meets one leader per token among groups of about its size: the one whose prefix is
+    # made of the most common shingles. Of altered copies, that is the one nearest to all others.
     band = F.log(F.col("size").cast("double")) / float(np.log(100 / percent))
-    meets = posted.select("g", "token", F.explode(F.array(F.floor(band) * 2, F.floor(band + 0.5) * 2 + 1)).alias("band"))
-    first = meets.groupBy("token", "band").agg(F.min_by("g", F.xxhash64("g")).alias("a"), F.count("*").alias("n")).where("n > 1")
+    central = posted.groupBy("g").agg((F.sum(F.log("n")) / F.min("size")).alias("rank"))
+    meets = (posted.join(central, "g").select(
+        "g", "token", "rank", F.explode(F.array(F.floor(band) * 2, F.floor(band + 0.5) * 2 + 1)).alias("band")))
+    first = (meets.groupBy("token", "band").agg(F.max_by("g", F.struct("rank", "g")).alias("a"), F.count("*").alias("n"))
+             .where("n > 1").drop("n"))
     pairs = (meets.join(first, ["token", "band"]).select("a", F.col("g").alias("b"))
              .unionByName(member.select(F.col("g").alias("a"), F.col("t").alias("b"))).where("a != b")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -203,7 +207,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     state = tables.stored(member.join(found, member["t"] == found["node"], "left")
                           .select("t", "g", F.coalesce("component", "t").alias("c")))
     span = state.groupBy("g").agg(F.min("c").alias("low"), F.max("c").alias("high"))
-    known = posted.join(span, "g")
+    known = posted.drop("n").join(span, "g")
     mixed = known.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l != h").select("token")
     known = known.join(mixed, "token")
     x, y = known.alias("x"), known.alias("y")
@@ -234,3 +238,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return near_duplicates(tables.read(spark, data_dir, "documents"), n=4, percent=85)
+
+
+def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns included, whose id names their group; rows with one id stay together."""
+    groups = near_duplicates(docs, n, percent, id_col, text_col)
+    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("kept_id")).distinct()
+    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")
