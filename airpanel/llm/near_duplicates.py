@@ -25,7 +25,8 @@ from airpanel.llm.components import components
 
 SLOTS = 1 << 22
 SEGMENTS = 128
-BINS = 64
+BINS = 256
+BROADCAST_ROWS = 200_000
 _RNG = np.random.default_rng(20)
 _BYTE = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio in 64 bits, an odd multiplier with well-spread bits
@@ -66,8 +67,9 @@ def _texts(batch: pa.RecordBatch, column: int, n: int) -> list[np.ndarray]:
 
 
 def _commonness(source: DataFrame, n: int) -> np.ndarray:
-    """For each of SLOTS slots of hashes, how far its count in all texts is above the usual one.
+    """For each of SLOTS slots of hashes, how often its shingles occur in all texts, up to 65535 times the unit.
 
+    No shingle is more frequent than its slot, so those in the emptiest slots are surely rare.
     Only counts of slots leave the tasks, so the table has a fixed size however large the corpus is.
     """
     width = SLOTS // SEGMENTS
@@ -77,12 +79,13 @@ def _commonness(source: DataFrame, n: int) -> np.ndarray:
         for batch in batches:
             for s in _texts(batch, 0, n):
                 np.add.at(seen, s & np.uint64(SLOTS - 1), 1)
+        small = np.minimum(seen, 65535).astype(np.uint16)
         yield pa.RecordBatch.from_arrays([pa.array(range(SEGMENTS), pa.int32()),
-                                          pa.array([seen[i * width:(i + 1) * width].tobytes() for i in range(SEGMENTS)])],
+                                          pa.array([small[i * width:(i + 1) * width].tobytes() for i in range(SEGMENTS)])],
                                          ["segment", "counts"])
 
     def add(pdf):
-        total = np.sum([np.frombuffer(c, np.uint32) for c in pdf["counts"]], axis=0, dtype=np.uint64)
+        total = np.sum([np.frombuffer(c, np.uint16) for c in pdf["counts"]], axis=0, dtype=np.uint64)
         return pdf.iloc[:1].assign(counts=[total.tobytes()])
 
     parts = (source.select("text").mapInArrow(count, "segment int, counts binary")
@@ -90,8 +93,8 @@ def _commonness(source: DataFrame, n: int) -> np.ndarray:
     total = np.zeros(SLOTS, np.uint64)
     for part in parts:
         total[part.segment * width:(part.segment + 1) * width] = np.frombuffer(part.counts, np.uint64)
-    usual = 2 * total.mean() + 2
-    return np.clip(np.floor(np.log2(np.maximum(total / usual, 1))), 0, 63).astype(np.uint8)
+    unit = max(1, int(total.mean()) >> 8)
+    return np.minimum(total // np.uint64(unit), 65535).astype(np.uint16)
 
 
 def _prefixes(source: DataFrame, levels: np.ndarray, n: int, percent: int) -> DataFrame:
@@ -111,30 +114,44 @@ def _prefixes(source: DataFrame, levels: np.ndarray, n: int, percent: int) -> Da
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int32()),
                  pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]),
                  pa.array(prefixes, pa.list_(pa.int64())),
-                 pa.array([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=BINS).astype(np.int32) for s in sets],
-                          pa.list_(pa.int32()))],
+                 pa.array([np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=BINS), 32767)
+                           .astype(np.int16) for s in sets], pa.list_(pa.int16()))],
                 ["id", "size", "set_hash", "prefix", "bins"])
 
     kind = source.schema["id"].dataType.simpleString()
     return source.select("id", "text").mapInArrow(
-        run, f"id {kind}, size int, set_hash binary, prefix array<long>, bins array<int>")
+        run, f"id {kind}, size int, set_hash binary, prefix array<long>, bins array<short>")
+
+
+def _small(df: DataFrame) -> DataFrame:
+    """``df``, of a few ids and hashes a row, stored and sent to all executors if it has few rows.
+
+    A larger one is joined by a shuffle.
+    """
+    df = tables.stored(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, source: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of texts whose sets are similar enough, from whole sets."""
-    pairs = tables.stored(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("t")).distinct().join(texts.select("t", "id", "set_hash"), "t")
+    """The pairs (a, b) of texts whose sets are similar enough, from whole sets.
+
+    Only texts in a pair are read out of the scan, and a pair's two sets meet once.
+    """
+    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("t"))
+    wanted = _small(_small(sides).join(texts.select("t", "id", "set_hash"), "t"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, data, digest = None, b"", b""
         for batch in batches:
-            sets = [s.tobytes() for s in _texts(batch, 2, n)]
-            found = pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["t", "shingles"])
-            same = [hashlib.blake2b(s, digest_size=16).digest() == h for s, h in zip(sets, batch.column(1).to_pylist())]
-            yield found.filter(pa.array(same, pa.bool_()))  # else another text under the same id
-
-    named = source.withColumnRenamed("id", "doc")
-    sets = tables.stored(wanted.join(named, wanted["id"].eqNullSafe(named["doc"])).select("t", "set_hash", "text")
-                         .mapInArrow(build, "t long, shingles binary").dropDuplicates(["t"]))
+            sets, same = [], []
+            for text, wanted_hash in zip(batch.column(4).to_pylist(), batch.column(3).to_pylist()):
+                if last is None or text != last:
+                    last, data = text, shingles(text, n).tobytes()
+                    digest = hashlib.blake2b(data, digest_size=16).digest()
+                sets.append(data)
+                same.append(digest == wanted_hash)  # else another text under the same id
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sets, pa.binary())],
+                                             ["a", "b", "t", "shingles"]).filter(pa.array(same, pa.bool_()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,15 +164,17 @@ def _linked(pairs: DataFrame, texts: DataFrame, source: DataFrame, n: int, perce
                 good.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    one, other = (sets.select(F.col("t").alias(k), F.col("shingles").alias("set_" + k)) for k in "ab")
-    return tables.stored(pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b")
-                         .mapInArrow(compare, "a long, b long"))
+    named = source.withColumnRenamed("id", "doc")
+    sets = (named.join(wanted, named["doc"].eqNullSafe(wanted["id"])).select("a", "b", "t", "set_hash", "text")
+            .mapInArrow(build, "a long, b long, t long, shingles binary"))
+    of = lambda k: F.first(F.when(F.col("t") == F.col(k), F.col("shingles")), ignorenulls=True).alias("set_" + k)
+    return tables.stored(sets.groupBy("a", "b").agg(of("a"), of("b")).mapInArrow(compare, "a long, b long"))
 
 
 def _close(x: str, y: str, percent: int) -> Column:
     """Whether sizes and bins allow the similarity: sets that similar differ in few shingles, so in few per bin."""
     total = F.col(f"{x}.size") + F.col(f"{y}.size")
-    apart = F.aggregate(F.zip_with(f"{x}.bins", f"{y}.bins", lambda i, j: F.abs(i - j)), F.lit(0), lambda s, d: s + d)
+    apart = F.aggregate(F.zip_with(f"{x}.bins", f"{y}.bins", lambda i, j: F.abs(i - j).cast("int")), F.lit(0), lambda s, d: s + d)
     return apart * (100 + percent) <= total * (100 - percent)
 
 
@@ -172,13 +191,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
                          .withColumn("row", F.monotonically_increasing_id()))
     filled = rows.where("size > 0")
     texts = tables.stored(filled.groupBy("size", "set_hash").agg(
-        F.min(F.struct("row", "id")).alias("r"), F.first("prefix").alias("prefix"), F.first("bins").alias("bins"))
-        .select(F.col("r.row").alias("t"), F.col("r.id").alias("id"), "size", "set_hash", "prefix", "bins",
-                F.xxhash64("prefix").alias("prefix_hash")))
+        F.min(F.struct("row", "id")).alias("r"), F.first(F.xxhash64("prefix")).alias("prefix_hash"))
+        .select(F.col("r.row").alias("t"), F.col("r.id").alias("id"), "size", "set_hash", "prefix_hash"))
     groups = texts.groupBy("size", "prefix_hash").agg(F.min("t").alias("g"))
     member = tables.stored(texts.select("t", "size", "prefix_hash").join(groups, ["size", "prefix_hash"]).select("t", "g"))
     leads = member.where("t = g").select("t")
-    posted = (texts.join(leads, "t").select(F.col("t").alias("g"), "size", F.posexplode("prefix").alias("pos", "token")))
+    posted = (filled.select(F.col("row").alias("t"), "size", "prefix").join(leads, "t")
+              .select(F.col("t").alias("g"), "size", F.posexplode("prefix").alias("pos", "token")))
     often = posted.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     posted = tables.stored(posted.join(often, "token"))
 
@@ -193,12 +212,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     pairs = (meets.join(first, ["token", "band"]).select("a", F.col("g").alias("b"))
              .unionByName(member.select(F.col("g").alias("a"), F.col("t").alias("b"))).where("a != b")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    traits = texts.select("t", "size", "bins")
+    traits = filled.select(F.col("row").alias("t"), "size", "bins")
 
     def able(pairs: DataFrame) -> DataFrame:
-        x, y = traits.alias("x"), traits.alias("y")
-        return (pairs.join(x, F.col("a") == F.col("x.t")).join(y, F.col("b") == F.col("y.t"))
-                .where(_close("x", "y", percent)).select("a", "b"))
+        """The pairs whose sizes and bins allow the similarity."""
+        sides = _small(pairs.select("a", "b", F.explode(F.array("a", "b")).alias("t")))
+        of = lambda k: F.first(F.when(F.col("t") == F.col(k), F.struct("size", "bins")), ignorenulls=True).alias("of_" + k)
+        return (traits.join(sides, "t").groupBy("a", "b").agg(of("a"), of("b"))
+                .where(_close("of_a", "of_b", percent)).select("a", "b"))
 
     links = _linked(able(pairs), texts, source, n, percent)
 
