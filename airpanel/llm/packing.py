@@ -179,7 +179,7 @@ def pack(docs: DataFrame, tokenizer_path: str, room: int = 1024, end_id: int = 2
     none = F.array().cast("array<array<int>>")
     state = lengths.select("*", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"), none.alias("elites"))
     for epoch in range(epochs):
-        elites = tables.stored(_epoch(state.repartition("shard", "island"), room, children))
+        elites = tables.stored(_epoch(state.repartition(min(count * islands, 10_000), "shard", "island"), room, children))
         ring = elites.select("shard", "island", "place").unionByName(elites.select(
             "shard", ((F.col("island") + 1) % islands).alias("island"), "place"))
         state = (ring.groupBy("shard", "island").agg(F.collect_list("place").alias("elites")).join(lengths, "shard"))

@@ -137,7 +137,7 @@ def train(texts: DataFrame, text_col: str = "text", rows: int = 500) -> tagger.P
     spot = F.pmod(F.xxhash64(text_col, F.lit(2)), length).cast("int") + 1
     sample = (texts.where(F.length(text_col) > 0).select(F.substring(text_col, spot, F.lit(1000)).alias("t"),
                                                          F.xxhash64(text_col).alias("h")).orderBy("h", "t").limit(rows))
-    return tagger.fit(*examples([r.t for r in sample.collect()]), len(KINDS) + 1)
+    return tagger.fit(*examples([r.t for r in tables.stored(sample).collect()]), len(KINDS) + 1)
 
 
 def _text(spans: list[Span]) -> str:

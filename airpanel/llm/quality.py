@@ -96,7 +96,8 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
     def examples(label: int) -> list[bytes]:
         cuts = rows.where(~F.col("fits") & (F.col("label") == label)).mapInPandas(cut, "piece binary")
-        return [bytes(r.piece) for r in cuts.orderBy(F.xxhash64("piece"), "piece").limit(pieces).collect()]
+        chosen = tables.stored(cuts.orderBy(F.xxhash64("piece"), "piece").limit(pieces))
+        return [bytes(r.piece) for r in chosen.collect()]
 
     good, bad = (_dictionary(examples(label), dictionary_bytes) for label in (1, 0))
 

@@ -83,7 +83,8 @@ def _telling(sample: DataFrame, size: int) -> list[str]:
               .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).where("n >= 2"))
     gap = F.col("bad") - F.col("n") * share
     spread = F.col("n") * (share * (1 - share)) * (1 - F.col("n") / (rows + 1)) + 1
-    return [r.feature for r in counts.orderBy(F.desc(gap * gap / spread), "feature").limit(size).collect()]
+    chosen = tables.stored(counts.orderBy(F.desc(gap * gap / spread), "feature").select("feature").limit(size))
+    return [r.feature for r in chosen.collect()]
 
 
 def _fit(x: np.ndarray, y: np.ndarray, changes: np.ndarray, fairness: float, ridge: float = 1.0) -> np.ndarray:
