@@ -115,16 +115,23 @@ def coefficient_table(spark: SparkSession, model: LinearFit, res: Residuals) ->
 
 
 def simple_ols_by(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
-    """Per group: slope, intercept, r2, rmse (sqrt(SSE/n)) and n of y = a + b x, from regr_*."""
+    """Per group: slope, intercept, r2, rmse (sqrt(SSE/n)) and n of y = a + b x.
+
+    The squared errors are summed from the residuals in a second aggregate. As a difference of
+    sums they would be lost to rounding where the line fits almost exactly.
+    """
     both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    g = both.groupBy(*keys).agg(
-        F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
-        F.regr_sxx(y, x).alias("_sxx"), F.regr_sxy(y, x).alias("_sxy"), F.regr_syy(y, x).alias("_syy"),
-        F.regr_count(y, x).alias("n"))
-    sse = F.col("_syy") - F.coalesce(F.col("slope"), F.lit(0.0)) * F.col("_sxy")
-    r2 = F.when(F.col("slope").isNotNull(), F.lit(1.0) - F.try_divide(sse, F.col("_syy")))
+    fits = both.groupBy(*keys).agg(
+        F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"), F.regr_sxx(y, x).alias("_sxx"),
+        F.regr_syy(y, x).alias("_syy"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"), F.regr_count(y, x).alias("n"))
+    own = fits.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.coalesce("slope", F.lit(0.0)).alias("_b"), "_mx", "_my")
+    same = [both[k].eqNullSafe(own[f"_k_{k}"]) for k in keys]
+    error = F.col(y) - F.col("_my") - F.col("_b") * (F.col(x) - F.col("_mx"))
+    errors = both.join(own, same).groupBy(*[f"_k_{k}" for k in keys]).agg(F.sum(error * error).alias("_sse"))
+    g = fits.join(errors, [fits[k].eqNullSafe(errors[f"_k_{k}"]) for k in keys])
+    r2 = F.when(F.col("slope").isNotNull(), F.lit(1.0) - F.try_divide("_sse", "_syy"))
     return g.select(*keys, "slope", "intercept", r2.alias("r2"),
-                    F.sqrt(F.try_divide(sse, F.col("n"))).alias("rmse"), "n", "_sxx", sse.alias("_sse"))
+                    F.sqrt(F.try_divide("_sse", "n")).alias("rmse"), "n", "_sxx", "_sse")
 
 
 def slope_tests(df: DataFrame, keys: Sequence[str], x: str, y: str, min_n: int = 3) -> DataFrame:
