@@ -8,7 +8,6 @@ shared folder, so a job started again after a stop resumes where the last commit
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airpanel.operators import annual
 from airpanel.session import HOME_STATE, table_path
@@ -44,8 +43,7 @@ def stream_daily_aqi_stats(spark: SparkSession, data_dir: str, state: str = HOME
     from airpanel.plans.exposure import AQI_STATS_SCHEMA
 
     return (spark.read.schema(AQI_STATS_SCHEMA).parquet(stats_path)
-                 .select(*annual.AQI_COLUMNS).select(*STREAM_AQI_COLUMNS)
-                 .where(F.col("county").isNotNull()))
+                 .select(*annual.AQI_COLUMNS).select(*STREAM_AQI_COLUMNS))
 
 
 # --- the same results in SQL -------------------------------------------------------------------
