@@ -26,6 +26,7 @@ from airpanel.llm.components import components
 SLOTS = 1 << 22
 SEGMENTS = 128
 BINS = 256
+MARK_BITS = 512
 BROADCAST_ROWS = 200_000
 _RNG = np.random.default_rng(20)
 _BYTE = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,7 +99,11 @@ def _commonness(source: DataFrame, n: int) -> np.ndarray:
 
 
 def _prefixes(source: DataFrame, levels: np.ndarray, n: int, percent: int) -> DataFrame:
-    """Per row: id, size, a hash of the set, its prefix, and how its shingles fall into BINS bins."""
+    """Per row: id, size, a hash of the set, its prefix, how its shingles fall into BINS bins, and its mark.
+
+    Bit k of the mark tells whether an odd number of shingles falls into the k-th of MARK_BITS bins, so two
+    marks differ in no more bits than the sets have shingles that are not common.
+    """
     shared = source.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,12 +120,14 @@ def _prefixes(source: DataFrame, levels: np.ndarray, n: int, percent: int) -> Da
                  pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]),
                  pa.array(prefixes, pa.list_(pa.int64())),
                  pa.array([np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=BINS), 32767)
-                           .astype(np.int16) for s in sets], pa.list_(pa.int16()))],
-                ["id", "size", "set_hash", "prefix", "bins"])
+                           .astype(np.int16) for s in sets], pa.list_(pa.int16())),
+                 pa.array([np.packbits(np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=MARK_BITS) & 1)
+                           .view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["id", "size", "set_hash", "prefix", "bins", "mark"])
 
     kind = source.schema["id"].dataType.simpleString()
     return source.select("id", "text").mapInArrow(
-        run, f"id {kind}, size int, set_hash binary, prefix array<long>, bins array<short>")
+        run, f"id {kind}, size int, set_hash binary, prefix array<long>, bins array<short>, mark array<long>")
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -178,6 +185,11 @@ def _close(x: str, y: str, percent: int) -> Column:
     return apart * (100 + percent) <= total * (100 - percent)
 
 
+def _unlike(x: str, y: str) -> Column:
+    """The number of bits in which two marks differ."""
+    return sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(MARK_BITS // 64)), F.lit(0))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, n_shingles, component_id.
@@ -227,18 +239,26 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     found = tables.stored(components(links))
     state = tables.stored(member.join(found, member["t"] == found["node"], "left")
                           .select("t", "g", F.coalesce("component", "t").alias("c")))
-    span = state.groupBy("g").agg(F.min("c").alias("low"), F.max("c").alias("high"))
-    known = posted.drop("n").join(span, "g")
+    marks = filled.select(F.col("row").alias("t"), "mark")
+    span = tables.stored(
+        state.join(marks, "t").join(marks.select(F.col("t").alias("g"), F.col("mark").alias("lead_mark")), "g")
+        .groupBy("g").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.first("lead_mark").alias("mark"),
+                          F.max(_unlike("mark", "lead_mark")).alias("radius")))
+    known = posted.drop("n").join(span.select("g", "low", "high"), "g")
     mixed = known.groupBy("token").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l != h").select("token")
-    known = known.join(mixed, "token")
+    known = known.join(mixed, "token").join(span.select("g", "mark", "radius"), "g")
     x, y = known.alias("x"), known.alias("y")
-    # The smaller set of a similar pair has the shared token in a shorter prefix.
-    short = F.col("x.size") - F.ceil(F.col("x.size") * (2 * percent) / (100 + percent)) + 1
+    # All that a pair has in common comes from its first shared token on, and must make up enough of both sets.
+    total = F.col("x.size") + F.col("y.size")
+    left = F.least(F.col("x.size") - F.col("x.pos"), F.col("y.size") - F.col("y.pos"))
+    # The members of a group lie within its radius around the leader's mark.
+    unlike = _unlike("x.mark", "y.mark") - F.col("x.radius") - F.col("y.radius")
     across = (x.join(y, F.col("x.token") == F.col("y.token"))
-              .where((F.col("x.pos") <= short) & (F.col("x.g") != F.col("y.g"))
+              .where((left * (100 + percent) >= total * percent) & (F.col("x.g") != F.col("y.g"))
                      & (F.struct("x.size", "x.g") < F.struct("y.size", "y.g"))
                      & (F.col("x.size") * 100 >= F.col("y.size") * percent)
-                     & ((F.col("x.low") != F.col("y.high")) | (F.col("x.high") != F.col("y.low"))))
+                     & ((F.col("x.low") != F.col("y.high")) | (F.col("x.high") != F.col("y.low")))
+                     & (unlike * (100 + percent) <= total * (100 - percent)))
               .select(F.col("x.g").alias("ga"), F.col("y.g").alias("gb")).distinct())
     inside = span.where("low != high").select(F.col("g").alias("ga"), F.col("g").alias("gb"))
     a, b = (state.select(F.col("t").alias(k), F.col("g").alias("g" + k), F.col("c").alias("c" + k)) for k in "ab")
