@@ -9,7 +9,7 @@ reading are taken from the rows of its first day only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airpanel.operators.quantiles import exact_quantiles
@@ -17,6 +17,9 @@ from airpanel.operators.quantiles import exact_quantiles
 PROBS = [0.10, 0.25, 0.75, 0.90]
 QUANTILE_COLUMNS = ["percentile_10", "percentile_25", "percentile_75", "percentile_90"]
 
+# A sketch answers fixed ranks only, so it is asked for a grid of them.
+RANKS = [(i + 0.5) / 200 for i in range(200)]
+
 PARTICLE_GROUP = ["year", "grp", "county"]
 PARTICLE_COLUMNS = PARTICLE_GROUP + [
     "city", "particle", "measurement", "days_recorded", "avg_val", "variance", "min_val",
@@ -30,7 +33,7 @@ def particle_stats(readings: DataFrame, state: str = "Aurelia") -> DataFrame:
 
     Two branches, each a chain of aggregates that combine map-side before their shuffle:
       values:  (group, value) counts -> mean, variance (two-pass, from the counted values), min,
-               max and exact quantiles by bucketed selection (see ``exact_quantiles``);
+               max and exact quantiles from sorted slices (see ``exact_quantiles``);
       labels:  distinct days recorded and the smallest (day, site, instrument, parameter, file)
                row of the group, in one aggregate.
     """
@@ -56,21 +59,27 @@ def value_summary(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     return exact_quantiles(df, keys, value, PROBS, moments=True)
 
 
-def approx_particle_stats(readings: DataFrame, accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:
-    """Particle statistics for every state with sketches: one pass, bounded state per group.
+def approx_particle_stats(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Particle statistics for every state with quantile sketches of a fixed size per group.
 
-    ``percentile_approx`` (a mergeable quantile summary, rank error about n/accuracy) and
-    ``approx_count_distinct`` (HyperLogLog++, relative error ``rsd``) keep memory per group
-    fixed however large the group, and both merge map-side before the shuffle.
+    A quantile is the value whose rank is nearest to p*(n-1): exactly for groups of up to 200 values, with
+    an error of well under 1 % of the ranks beyond. Sketches merge map-side before the shuffle. A group has
+    at most a year of days, so these are counted exactly.
     """
+    keys = ["year", "grp", "state_code", "county_code"]
     x = F.col("arithmetic_mean")
-    return (readings.groupBy("year", "grp", "state_code", "county_code")
-                    .agg(F.approx_count_distinct("date_local", rsd).alias("days_recorded"),
-                         F.avg(x).alias("avg_val"), F.min(x).alias("min_val"),
-                         F.percentile_approx(x, PROBS, accuracy).alias("_q"),
-                         F.max(x).alias("max_val"))
-                    .select("year", "grp", "state_code", "county_code", "days_recorded", "avg_val", "min_val",
-                            *[F.col("_q")[i].alias(c) for i, c in enumerate(QUANTILE_COLUMNS)], "max_val"))
+    values = readings.groupBy(*keys).agg(F.avg(x).alias("avg_val"), F.min(x).alias("min_val"), F.max(x).alias("max_val"),
+                                         F.count(x).alias("_n"), F.percentile_approx(x, RANKS, accuracy).alias("_grid"))
+    days = readings.select(*keys, "date_local").distinct().groupBy(*keys).agg(F.count("date_local").alias("days_recorded"))
+
+
+    def nearest(p: float) -> Column:
+        rank = F.try_divide(F.round(F.lit(p) * (F.col("_n") - 1)) + 0.5, F.col("_n"))
+        return F.get("_grid", F.floor(rank * len(RANKS)).cast("int"))
+
+    return days.join(values, keys).select(
+        *keys, "days_recorded", "avg_val", "min_val",
+        *[nearest(p).alias(c) for p, c in zip(PROBS, QUANTILE_COLUMNS)], "max_val")
 
 
 AQI_GROUP = ["year", "county"]
@@ -101,6 +110,22 @@ def aqi_stats(daily_aqi: DataFrame, state: str = "Aurelia") -> DataFrame:
                         "max_val", "sites_avg"))
 
 
+def unhealthy_episodes(daily: DataFrame, threshold: int = 100) -> DataFrame:
+    """Unbroken runs of calendar dates with an AQI above ``threshold``, one row per county and run.
+
+    ``daily`` has one row per county and day. Consecutive dates of a county keep the same distance to
+    their row number, which names the run.
+    """
+    county = ["state_code", "county_code"]
+    bad = daily.where((F.col("aqi") > threshold) & F.col("date").isNotNull())
+    run = F.date_sub("date", F.row_number().over(Window.partitionBy(*county).orderBy("date")))
+    return (bad.withColumn("_run", run).groupBy(*county, "_run")
+               .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                    F.count(F.lit(1)).cast("int").alias("days"), F.max("aqi").alias("peak_aqi"),
+                    F.min_by("date", F.struct(-F.col("aqi"), "date")).alias("peak_date"), F.avg("aqi").alias("mean_aqi"))
+               .drop("_run"))
+
+
 RECONCILE_COLUMNS = ["state", "county", "year", "daily_days", "summary_days", "daily_good", "summary_good",
                      "days_diff", "good_diff"]
 

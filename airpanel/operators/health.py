@@ -61,6 +61,24 @@ def safe_numeric(ed: DataFrame) -> DataFrame:
                       decimal_or_null(F.col("age_adjusted_ed_visit_rate")).alias("rate")))
 
 
+def rate_disparity(ed: DataFrame) -> DataFrame:
+    """ED visit rate of each race or ethnicity group next to the whole population's, per county and year.
+
+    Copies count once; rows of one county under several spellings are averaged. Suppressed rates are left
+    out, zeros are real.
+    """
+    rates = (ed.where(F.col("strata").isin("Race/ethnicity", "Total population")).distinct()
+               .select(normalize_county(F.col("county")).alias("county"), F.col("year").try_cast("int").alias("year"),
+                       "strata", F.col("strata_name").alias("population_group"),
+                       decimal_or_null(F.col("age_adjusted_ed_visit_rate")).alias("rate"))
+               .groupBy("county", "year", "strata", "population_group").agg(F.avg("rate").alias("rate")))
+    total = F.avg(F.when(F.col("strata") == "Total population", F.col("rate"))).over(Window.partitionBy("county", "year"))
+    return (rates.withColumn("total_rate", total)
+                 .where((F.col("strata") == "Race/ethnicity") & F.col("rate").isNotNull())
+                 .select("county", "year", "population_group", "rate", "total_rate",
+                         F.try_divide("rate", "total_rate").alias("ratio")))
+
+
 def expand_periods(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
     """One row per source row and calendar year of its period (``years`` column)."""
     return df.select(*keep, F.explode(period_years(F.col("years"))).alias("year"), value)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airpanel.functions.text import nan_to_null, source_group, source_year
@@ -39,16 +39,27 @@ def tag_readings(raw: DataFrame) -> DataFrame:
                .withColumn("arithmetic_mean", nan_to_null(F.col("arithmetic_mean"))))
 
 
-def split_readings(raw: DataFrame) -> Split:
-    """Separate rows with a null key column or an unparsable file name from the rest."""
-    tagged = tag_readings(raw)
+def rejection() -> Column:
+    """Why a raw reading is set aside, null for a good one."""
     bad_key = F.lit(False)
     for k in READING_KEY:
         bad_key = bad_key | F.col(k).isNull()
-    bad_name = F.coalesce(F.col("grp") == "", F.lit(True)) | F.col("year").isNull()
-    reason = (F.when(bad_key, F.lit("null key"))
-               .when(bad_name, F.lit("file name without group and year")))
-    flagged = tagged.withColumn("_reason", reason)
+    file = F.col("source_file")
+    bad_name = F.coalesce(source_group(file) == "", F.lit(True)) | source_year(file).isNull()
+    return F.when(bad_key, F.lit("null key")).when(bad_name, F.lit("file name"))
+
+
+def set_aside(raw: DataFrame, origin: str) -> DataFrame:
+    """The readings that ingestion leaves out, as delivered; copies of a row are counted, not repeated."""
+    bad = raw.withColumn("reason", rejection()).where(F.col("reason").isNotNull())
+    return (bad.groupBy(*bad.columns).agg(F.count(F.lit(1)).alias("copies"))
+               .select(F.lit(origin).alias("origin"), *READING_KEY, "arithmetic_mean", "date_of_last_change",
+                       "reason", "copies"))
+
+
+def split_readings(raw: DataFrame) -> Split:
+    """Separate rows with a null key column or an unparsable file name from the rest."""
+    flagged = tag_readings(raw).withColumn("_reason", rejection())
     return Split(
         good=flagged.where(F.col("_reason").isNull()).drop("_reason"),
         quarantined=flagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"),

@@ -1,21 +1,14 @@
 """Exact grouped quantiles that survive a hot group.
 
-Spark's ``percentile`` keeps one in-memory value->count map per group and merges it in a
-single task, and a plain window over a group's sorted values sorts the whole group in one
-task; a county holding a tenth of all readings would have to fit in one executor either way.
-Here every step is either a combining aggregate or works on a bounded slice of a group:
-
-1. ``groupBy(keys, value).count()`` - repeated values collapse map-side before the shuffle;
-   the counted values are checkpointed, as every later step reads them.
-2. Per group: count, mean, min and max (one small row per group).
-3. If every group has few enough distinct values for one task (``one_task_values``), a single
-   window per group ranks them and step 4 is skipped. Otherwise each counted value goes to one
-   of ``buckets`` equal-width buckets between the group's min and max; per-bucket counts (at
-   most ``buckets`` rows per group) are summed cumulatively, which tells for each target rank
-   the one bucket that holds it and the rank at its start.
-4. A bucket that still holds more distinct values than one task should sort is cut again
-   between its own min and max, level by level, until it is small; then only the values of
-   the final ranges (at most two per quantile) are sorted, each on its own.
+Spark's ``percentile`` keeps one value->count map per group in a single task, and a plain window
+over a group's values sorts the whole group in one task. A county can hold a tenth of all readings,
+so here a group is spread over as many tasks as its values need, in the same way at every size:
+
+1. ``groupBy(keys, value).count()``: repeated values collapse before the shuffle.
+2. The counted values are partitioned by ranges of (keys, value) and stored with the number of
+   their partition. A slice, one group's share of a partition, is never larger than a partition.
+3. The counts of the slices, added up in order, tell which slices hold the wanted ranks. Only those
+   are sorted, each on its own.
 
 The result interpolates linearly at position ``p*(n-1)`` of the sorted values, the same rule
 as numpy's default, Spark's ``percentile`` and DuckDB's ``quantile_cont``.
@@ -25,18 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airpanel.session import shared_dir
-
-BUCKETS = 4096
-# Distinct values of one group that a single task sorts comfortably (a few hundred MB, spillable).
-ONE_TASK_VALUES = 5_000_000
-
-
-def _name(p: float, prefix: str) -> str:
-    return f"{prefix}{int(round(p * 100))}"
+from airpanel.sources.sinks import staged
 
 
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,157 +32,61 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return left.join(renamed, cond).drop(*[f"_rk_{k}" for k in keys])
 
 
-def _interpolated(probs: Sequence[float], prefix: str, value_at) -> list:
+def _ranks(probs: Sequence[float]) -> list[Column]:
+    """The two zero-based ranks that each quantile lies between, for a group of ``_n`` values."""
     out = []
-    for i, p in enumerate(probs):
-        lo, hi = value_at(2 * i), value_at(2 * i + 1)
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        frac = pos - F.floor(pos)
-        out.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(_name(p, prefix)))
-    return out
-
-
-def _by_window(counts: DataFrame, keys: list[str], value: str, probs: Sequence[float], prefix: str,
-               moments: bool) -> DataFrame:
-    """Every group small enough for one task: one window over each group's counted values gives
-    the rank interval of every value, and one aggregate on the same partitioning picks the values
-    at the target ranks."""
-    x = F.col(value)
-    group = Window.partitionBy(*keys)
-    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (counts.withColumn("_top", F.sum("_c").over(running))
-                    .withColumn("_n", F.sum("_c").over(group))
-                    .withColumn("_mean", F.sum(F.col("_c") * x).over(group) / F.col("_n")))
-    ranks = []
     for p in probs:
-        lo = F.floor(F.lit(float(p)) * (F.col("_n") - 1))
-        ranks += [lo, F.least(lo + 1, F.col("_n") - 1)]
-    picks = [F.max(F.when((F.col("_top") - F.col("_c") <= r) & (r <= F.col("_top") - 1), x)).alias(f"_v{j}")
-             for j, r in enumerate(ranks)]
-    picked = ranked.groupBy(*keys).agg(
-        F.max("_n").alias("_n"), F.max("_mean").alias("_mean"),
-        F.sum(F.col("_c") * (x - F.col("_mean")) ** 2).alias("_ss"),
-        F.min(x).alias("_min"), F.max(x).alias("_max"), *picks)
-    return picked.select(*keys, *_moments(moments), *_interpolated(probs, prefix, lambda j: F.col(f"_v{j}")))
-
-
-MAX_LEVELS = 64
-
+        low = F.floor(F.lit(float(p)) * (F.col("_n") - 1))
+        out += [low, F.least(low + 1, F.col("_n") - 1)]
+    return out
 
-def _narrow(counts: DataFrame, state: DataFrame, keys: list[str], value: str, buckets: int,
-            limit: int) -> DataFrame:
-    """Narrow every target whose value range still holds more than ``limit`` distinct values.
 
-    ``state`` has one row per (group, target): the target rank ``_r``, the value range
-    [``_lo``, ``_hi``] that holds it, the number of values below the range ``_base`` and the
-    distinct values in the range ``_bd``. A wide range is cut into ``buckets`` equal parts and
-    replaced by the part holding the rank; each level shrinks the range at least ``buckets``-fold,
-    so values concentrated by outliers are split in a few levels.
-    """
-    x = F.col(value)
-    for _ in range(MAX_LEVELS):
-        wide = state.where(F.col("_bd") > limit)
-        if wide.isEmpty():
-            break
-        span = F.col("_hi") - F.col("_lo")
-        part = F.least(F.lit(buckets - 1), F.floor((x - F.col("_lo")) / span * buckets).cast("int"))
-        rows = (_join_on_keys(counts, wide.select(*keys, "_t", "_r", "_base", "_lo", "_hi"), keys)
-                .where((x >= F.col("_lo")) & (x <= F.col("_hi")))
-                .select(*keys, "_t", "_r", "_base", value, "_c", part.alias("_b")))
-        per_part = (rows.groupBy(*keys, "_t", "_r", "_base", "_b")
-                        .agg(F.sum("_c").alias("_bc"), F.count(F.lit(1)).alias("_bd"),
-                             F.min(x).alias("_lo"), F.max(x).alias("_hi")))
-        upto = Window.partitionBy(*keys, "_t").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-        start = F.col("_base") + F.sum("_bc").over(upto) - F.col("_bc")
-        chosen = (per_part.withColumn("_start", start)
-                          .where((F.col("_start") <= F.col("_r")) & (F.col("_r") < F.col("_start") + F.col("_bc")))
-                          .select(*keys, "_t", "_r", F.col("_start").alias("_base"), "_bd", "_lo", "_hi"))
-        state = state.where(F.col("_bd") <= limit).unionByName(chosen).checkpoint()
-    return state
-
-
-def _moments(moments: bool) -> list:
-    if not moments:
-        return []
-    return [F.col("_mean").alias("avg_val"),
-            F.when(F.col("_n") > 1, F.col("_ss") / (F.col("_n") - 1)).alias("variance"),
-            F.col("_min").alias("min_val"), F.col("_max").alias("max_val")]
-
-
-def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    prefix: str = "percentile_",
-    moments: bool = False,
-    buckets: int = BUCKETS,
-    one_task_values: int | None = None,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                    prefix: str = "percentile_", moments: bool = False) -> DataFrame:
     """One row per group of ``keys`` with a column ``{prefix}{100p}`` for each p in ``probs``.
 
     With ``moments`` the row also carries avg_val, variance (sample, two-pass: squared
     deviations from the group mean), min_val and max_val, computed from the same counted values.
 
-    Nulls are ignored; a group without values has no row (join it left to keep it). Group-level
-    tables hold one row per group, so the joins with them are broadcast when they are small.
+    Nulls are ignored; a group without values has no row (join it left to keep it).
     """
     keys = list(keys)
-    if one_task_values is None:
-        one_task_values = ONE_TASK_VALUES
     if not keys:
-        whole_table = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, prefix, moments,
-                                      buckets, one_task_values)
+        whole_table = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, prefix, moments)
         return whole_table.drop("_all")
     x = F.col(value)
-    # Every later step reads the counted values: written once to the checkpoint folder, so the
-    # input is scanned once and the lineage below starts from stored files.
-    shared_dir(df.sparkSession)
-    counts = (df.where(x.isNotNull())
-                .groupBy(*keys, value)
-                .agg(F.count(F.lit(1)).alias("_c"))
-                .checkpoint())
-    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if widest <= one_task_values:
-        return _by_window(counts, keys, value, probs, prefix, moments)
-    targets = []
-    for p in probs:
-        lo = F.floor(F.lit(float(p)) * (F.col("_n") - 1)).cast("long")
-        targets += [lo, F.least(lo + 1, F.col("_n") - 1)]
-    stats = (counts.groupBy(*keys)
-                   .agg(F.sum("_c").alias("_n"), (F.sum(F.col("_c") * x) / F.sum("_c")).alias("_mean"),
-                        F.min(x).alias("_min"), F.max(x).alias("_max"))
-                   .withColumn("_ranks", F.array(*targets)))
-    span = F.col("_max") - F.col("_min")
-    bucket = F.when(span > 0, F.least(F.lit(buckets - 1),
-                                      F.floor((x - F.col("_min")) / span * buckets).cast("int"))).otherwise(F.lit(0))
-    placed = (_join_on_keys(counts, stats.select(*keys, "_min", "_max", "_mean"), keys)
-              .select(*keys, value, "_c", "_mean", bucket.alias("_b")))
-
-    sums = placed.groupBy(*keys).agg(F.sum(F.col("_c") * (x - F.col("_mean")) ** 2).alias("_ss"))
-
-    per_bucket = placed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"), F.count(F.lit(1)).alias("_bd"),
-                                                  F.min(x).alias("_lo"), F.max(x).alias("_hi"))
-    upto = Window.partitionBy(*keys).orderBy("_b")
-    cum = per_bucket.withColumn("_top", F.sum("_bc").over(upto.rowsBetween(Window.unboundedPreceding, 0)))
-    base = F.col("_top") - F.col("_bc")
-    state = (_join_on_keys(cum, stats.select(*keys, "_ranks"), keys)
-             .select(*keys, base.alias("_base"), "_bc", "_bd", "_lo", "_hi",
-                     F.posexplode(F.col("_ranks")).alias("_t", "_r"))
-             .where((F.col("_r") >= F.col("_base")) & (F.col("_r") < F.col("_base") + F.col("_bc")))
-             .select(*keys, "_t", "_r", "_base", "_bd", "_lo", "_hi")
-             .checkpoint())
-    state = _narrow(counts, state, keys, value, max(2, buckets), max(1, one_task_values))
-
-    # Only the values inside each target's final range are read again; each range is sorted on its own.
-    cand = (_join_on_keys(counts, state.select(*keys, "_t", "_r", "_base", "_lo", "_hi"), keys)
-            .where((x >= F.col("_lo")) & (x <= F.col("_hi"))))
-    within = Window.partitionBy(*keys, "_t").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    top = F.col("_base") + F.sum("_c").over(within)
-    found = (cand.withColumn("_end", top)
-                 .where((F.col("_end") - F.col("_c") <= F.col("_r")) & (F.col("_r") <= F.col("_end") - 1)))
-    picked = found.groupBy(*keys).agg(*[F.max(F.when(F.col("_t") == j, x)).alias(f"_v{j}")
-                                        for j in range(2 * len(probs))])
-
-    whole = _join_on_keys(_join_on_keys(stats, sums, keys), picked, keys)
-    return whole.select(*keys, *_moments(moments), *_interpolated(probs, prefix, lambda j: F.col(f"_v{j}")))
+    counts = staged(df.where(x.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+                      .repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id()))
+    slices = counts.groupBy(*keys, "_part").agg(F.sum("_c").alias("_in"), F.sum(F.col("_c") * x).alias("_sum"),
+                                                F.min(x).alias("_low"), F.max(x).alias("_high"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    slices = staged(slices.withColumn("_base", F.sum("_in").over(upto) - F.col("_in"))
+                          .withColumn("_n", F.sum("_in").over(group)))
+
+    ranks = _ranks(probs)
+    wanted = F.exists(F.array(*ranks), lambda r: (r >= F.col("_base")) & (r < F.col("_base") + F.col("_in")))
+    holding = slices.where(wanted).select(*keys, "_part", "_base", "_n")
+    within = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (_join_on_keys(counts, holding, [*keys, "_part"])
+              .withColumn("_end", F.col("_base") + F.sum("_c").over(within)))
+    picked = ranked.groupBy(*keys).agg(
+        F.max("_n").alias("_n"),
+        *[F.max(F.when((F.col("_end") - F.col("_c") <= r) & (r < F.col("_end")), x)).alias(f"_v{j}")
+          for j, r in enumerate(ranks)])
+
+    columns = []
+    for i, p in enumerate(probs):
+        low, high = F.col(f"_v{2 * i}"), F.col(f"_v{2 * i + 1}")
+        place = F.lit(float(p)) * (F.col("_n") - 1)
+        part = place - F.floor(place)
+        columns.append(F.when(part == 0, low).otherwise(low + (high - low) * part).alias(f"{prefix}{round(p * 100)}"))
+    if not moments:
+        return picked.select(*keys, *columns)
+    stats = slices.groupBy(*keys).agg((F.sum("_sum") / F.sum("_in")).alias("avg_val"),
+                                      F.min("_low").alias("min_val"), F.max("_high").alias("max_val"))
+    spread = (_join_on_keys(counts, stats, keys).groupBy(*keys)
+              .agg(F.sum(F.col("_c") * (x - F.col("avg_val")) ** 2).alias("_ss")))
+    whole = _join_on_keys(_join_on_keys(picked, stats, keys), spread, keys)
+    variance = F.when(F.col("_n") > 1, F.col("_ss") / (F.col("_n") - 1)).alias("variance")
+    return whole.select(*keys, "avg_val", variance, "min_val", "max_val", *columns)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airpanel.operators import annual, ingest
-from airpanel.plans.store import mark_built, stored
-from airpanel.session import HOME_STATE, table_path
+from airpanel.plans.store import built, stored
+from airpanel.session import HOME_STATE
 from airpanel.sources import sinks
 from airpanel.sources.tables import read_table
 
@@ -42,29 +42,26 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings
 
 
-def _write_readings(spark: SparkSession, data_dir: str, path: str) -> None:
+def _write_readings(spark: SparkSession, data_dir: str, folder: str) -> None:
     readings, quarantined = ingest.ingest_readings(read_table(spark, data_dir, "daily_reading"))
-    sinks.write_partitioned(readings.select(*READINGS_OUTPUT), path, ["grp", "year"])
-    sinks.write_table(quarantined, table_path(spark, data_dir, "readings_quarantine"))
+    sinks.write_partitioned(readings.select(*READINGS_OUTPUT), f"{folder}/table", ["grp", "year"])
+    sinks.write_table(quarantined, f"{folder}/quarantine")
 
 
 def ingest_daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the daily readings into the readings table (partitioned by grp and year).
 
     Rows with a null key column or a file name without group and year go to a quarantine
-    table beside it. The table is replaced as a whole, so a rerun after a stop gives the same
-    result.
+    table beside it. Every run writes the whole table to a new folder, so a rerun after a stop
+    gives the same result.
     """
-    path = table_path(spark, data_dir, "readings")
-    _write_readings(spark, data_dir, path)
-    mark_built(spark, path)
-    return sinks.read_back(spark, path, READINGS_SCHEMA, READINGS_OUTPUT)
+    return readings_table(spark, data_dir, again=True)
 
 
-def readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored readings table (built first if this application has not built it)."""
-    return stored(spark, table_path(spark, data_dir, "readings"), READINGS_SCHEMA, READINGS_OUTPUT,
-                  lambda path: _write_readings(spark, data_dir, path))
+def readings_table(spark: SparkSession, data_dir: str, again: bool = False) -> DataFrame:
+    """The stored readings table (built first if there is none for these inputs)."""
+    return stored(spark, data_dir, "readings", READINGS_SCHEMA, READINGS_OUTPUT,
+                  lambda folder: _write_readings(spark, data_dir, folder), again)
 
 
 def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +69,13 @@ def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quality_report(read_table(spark, data_dir, "daily_reading"))
 
 
+def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of both deliveries that ingestion sets aside, with the reason."""
+    first, later = (ingest.set_aside(read_table(spark, data_dir, name), name)
+                    for name in ("daily_reading", "reading_supplement"))
+    return first.unionByName(later)
+
+
 PARTICLE_STATS_SCHEMA = T.StructType([
     T.StructField("grp", T.StringType()), T.StructField("county", T.StringType()),
     T.StructField("city", T.StringType()), T.StructField("particle", T.StringType()),
@@ -82,27 +86,22 @@ PARTICLE_STATS_SCHEMA = T.StructType([
 ])
 
 
-def _write_particle_stats(spark: SparkSession, data_dir: str, state: str, path: str) -> None:
-    sinks.write_partitioned(annual.particle_stats(readings_table(spark, data_dir), state), path, ["year"])
-
-
 def annual_particle_stats(spark: SparkSession, data_dir: str, state: str = HOME_STATE) -> DataFrame:
     """Per (year, source group, county) of one state: labels, distinct days and statistics of daily
     means of the readings table, written as the yearly table partitioned by year."""
-    path = table_path(spark, data_dir, f"particle_stats_{state}")
-    _write_particle_stats(spark, data_dir, state, path)
-    mark_built(spark, path)
-    return sinks.read_back(spark, path, PARTICLE_STATS_SCHEMA, annual.PARTICLE_COLUMNS)
+    return particle_stats_table(spark, data_dir, state, again=True)
 
 
-def particle_stats_table(spark: SparkSession, data_dir: str, state: str = HOME_STATE) -> DataFrame:
+def particle_stats_table(spark: SparkSession, data_dir: str, state: str = HOME_STATE, again: bool = False) -> DataFrame:
     """The stored yearly particle statistics of one state."""
-    return stored(spark, table_path(spark, data_dir, f"particle_stats_{state}"), PARTICLE_STATS_SCHEMA,
-                  annual.PARTICLE_COLUMNS, lambda path: _write_particle_stats(spark, data_dir, state, path))
+    def write(folder: str) -> None:
+        sinks.write_partitioned(annual.particle_stats(readings_table(spark, data_dir), state), f"{folder}/table", ["year"])
+
+    return stored(spark, data_dir, f"particle_stats_{state}", PARTICLE_STATS_SCHEMA, annual.PARTICLE_COLUMNS, write, again)
 
 
 def approx_particle_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Particle statistics of every state with quantile and distinct-count sketches."""
+    """Particle statistics of every state with quantile sketches; days are counted exactly."""
     return annual.approx_particle_stats(readings_table(spark, data_dir))
 
 
@@ -121,9 +120,8 @@ def aqi_stats_frame(spark: SparkSession, data_dir: str, state: str = HOME_STATE)
 
 def annual_aqi_stats(spark: SparkSession, data_dir: str, state: str = HOME_STATE) -> DataFrame:
     """Per (year, county) of one state: statistics of daily county AQI, written partitioned by year."""
-    path = table_path(spark, data_dir, f"aqi_stats_{state}")
-    sinks.write_partitioned(aqi_stats_frame(spark, data_dir, state), path, ["year"])
-    return sinks.read_back(spark, path, AQI_STATS_SCHEMA, annual.AQI_COLUMNS)
+    return stored(spark, data_dir, f"aqi_stats_{state}", AQI_STATS_SCHEMA, annual.AQI_COLUMNS, lambda folder:
+                  sinks.write_partitioned(aqi_stats_frame(spark, data_dir, state), f"{folder}/table", ["year"]), again=True)
 
 
 DAILY_AQI_SCHEMA = T.StructType([
@@ -139,9 +137,14 @@ DAILY_AQI_OUTPUT = ["state_code", "county_code", "date", "year", "state_name", "
 
 def ingest_daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load daily county AQI into one row per county and day, written partitioned by year."""
-    path = table_path(spark, data_dir, "daily_aqi")
-    sinks.write_partitioned(ingest.ingest_aqi(read_table(spark, data_dir, "daily_aqi")), path, ["year"])
-    return sinks.read_back(spark, path, DAILY_AQI_SCHEMA, DAILY_AQI_OUTPUT)
+    rows = ingest.ingest_aqi(read_table(spark, data_dir, "daily_aqi"))
+    return stored(spark, data_dir, "daily_aqi", DAILY_AQI_SCHEMA, DAILY_AQI_OUTPUT,
+                  lambda folder: sinks.write_partitioned(rows, f"{folder}/table", ["year"]), again=True)
+
+
+def unhealthy_episodes(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
+    """Episodes of days that are unhealthy for sensitive groups, per county of every state."""
+    return annual.unhealthy_episodes(ingest.ingest_aqi(read_table(spark, data_dir, "daily_aqi")), threshold)
 
 
 ANNUAL_AQI_COLUMNS = ["state", "county", "year", "days_with_aqi", "good_days", "median_aqi", "days_co",
@@ -175,7 +178,8 @@ def aqi_day_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_annual_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the yearly county AQI summaries; the skipped files and their row counts are written
     beside the result so the loss is visible."""
-    sinks.write_table(skipped_annual_files(spark, data_dir), table_path(spark, data_dir, "annual_aqi_skipped"))
+    built(spark, data_dir, "annual_aqi_skipped",
+          lambda folder: sinks.write_table(skipped_annual_files(spark, data_dir), f"{folder}/table"), again=True)
     return annual_aqi_rows(spark, data_dir)
 
 
@@ -205,6 +209,17 @@ readings AS (
   FROM ranked WHERE rn = 1
 )"""
 
+READINGS_QUARANTINE_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS origin, state_code, county_code, site_num, parameter_code, poc, date_local, source_file, arithmetic_mean,
+       date_of_last_change, reason, copies
+FROM (SELECT *, count(*) AS copies,
+             CASE WHEN state_code IS NULL OR county_code IS NULL OR site_num IS NULL OR parameter_code IS NULL OR poc IS NULL
+                       OR date_local IS NULL OR source_file IS NULL THEN 'null key'
+                  WHEN regexp_extract(source_file, 'daily_(.*)_', 1) = ''
+                       OR regexp_extract(source_file, '([0-9]{{4}})\\.csv', 1) = '' THEN 'file name' END AS reason
+      FROM {name} GROUP BY ALL)
+WHERE reason IS NOT NULL""" for name in ("daily_reading", "reading_supplement"))
+
 INGEST_DAILY_READINGS_SQL = f"WITH {READINGS_CTE}\nSELECT * FROM readings"
 
 PARTICLE_STATS_CTE = READINGS_CTE + r""",
@@ -257,6 +272,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY state_code, county_code, date
 WHERE rn = 1
 """
 
+UNHEALTHY_EPISODES_SQL = f"""
+WITH bad AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY state_code, county_code ORDER BY date) AS INTEGER) AS run
+             FROM ({INGEST_DAILY_AQI_SQL}) WHERE aqi > 100)
+SELECT state_code, county_code, min(date) AS first_date, max(date) AS last_date, CAST(count(*) AS INTEGER) AS days,
+       max(aqi) AS peak_aqi, arg_min(date, -aqi * 100000 + (date - DATE '1970-01-01')) AS peak_date, avg(aqi) AS mean_aqi
+FROM bad WHERE date IS NOT NULL GROUP BY state_code, county_code, run"""
+
 ANNUAL_AQI_CTE = r"""
 annual AS (
   SELECT state, county, CAST(regexp_extract(source_file, '(20[0-9]{2})', 1) AS INTEGER) AS year,

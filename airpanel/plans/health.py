@@ -78,6 +78,11 @@ def ed_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.rate_by_year(ed_clean_frame(spark, data_dir))
 
 
+def ed_rate_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ED visit rate of each race or ethnicity group relative to the whole population."""
+    return health.rate_disparity(read_table(spark, data_dir, "ed_visits"))
+
+
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted integer codes of county, year and age next to each ED rate row."""
     return health.label_encode(ed_clean_frame(spark, data_dir))
@@ -117,6 +122,16 @@ ed_clean AS (
 
 CLEAN_ED_VISITS_SQL = f"WITH {ED_CLEAN_CTE}\nSELECT * FROM ed_clean"
 
+ED_RATE_DISPARITY_SQL = f"""
+WITH r AS (SELECT {norm_sql('county')} AS county, TRY_CAST(year AS INTEGER) AS year, strata, strata_name,
+                  {decimal_sql('age_adjusted_ed_visit_rate')} AS rate
+           FROM (SELECT DISTINCT * FROM ed_visits)),
+t AS (SELECT county, year, avg(rate) AS total_rate FROM r WHERE strata = 'Total population' GROUP BY county, year),
+g AS (SELECT county, year, strata_name AS population_group, avg(rate) AS rate
+      FROM r WHERE strata = 'Race/ethnicity' GROUP BY county, year, strata_name)
+SELECT g.*, total_rate, rate / nullif(total_rate, 0) AS ratio
+FROM g LEFT JOIN t ON g.county = t.county AND g.year = t.year WHERE rate IS NOT NULL"""
+
 SAFE_NUMERIC_SQL = f"""
 SELECT county, year, strata, strata_name,
        CASE WHEN regexp_matches({_trim_sql('number_of_ed_visits')}, '^[0-9]+$')

@@ -15,8 +15,8 @@ from airpanel.operators import panel as P
 from airpanel.operators import regression as R
 from airpanel.plans import health as health_plans
 from airpanel.plans import panel as panel_plans
-from airpanel.plans.store import mark_built, stored
-from airpanel.session import HOME_STATE, table_path
+from airpanel.plans.store import built, stored
+from airpanel.session import HOME_STATE
 from airpanel.sources import sinks
 from airpanel.sources.tables import read_table
 
@@ -66,8 +66,12 @@ def kfold_ols(spark: SparkSession, data_dir: str, seed: int = FOLD_SEED) -> Data
     summary = per_fold.agg(F.avg("r2").alias("mean_r2"), F.stddev_pop("r2").alias("std_r2"),
                            F.avg("mse").alias("mean_mse"), F.stddev_pop("mse").alias("std_mse"),
                            F.count(F.lit(1)).alias("folds"))
-    sinks.write_table(per_fold, table_path(spark, data_dir, "kfold_fold_scores"))
-    sinks.write_table(summary, table_path(spark, data_dir, "kfold_summary"))
+
+    def write(folder: str) -> None:
+        sinks.write_table(per_fold, f"{folder}/folds")
+        sinks.write_table(summary, f"{folder}/summary")
+
+    built(spark, data_dir, "kfold_scores", write, again=True)
     return scored.select("year", "county", "age", "rate", "fold", "predicted")
 
 
@@ -140,22 +144,16 @@ def forecast_frame(spark: SparkSession, data_dir: str, from_year: int = panel_pl
                           (predicted + F.col("baseline_mean")).alias("risk_score"), "reference_year"))
 
 
-def _write_forecast(spark: SparkSession, data_dir: str, path: str) -> None:
-    sinks.write_table(forecast_frame(spark, data_dir), path)
-
-
 def risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted ED rate per county and age from the latest pollutant levels; written as the
     predictions table."""
-    path = table_path(spark, data_dir, "risk_forecast")
-    _write_forecast(spark, data_dir, path)
-    mark_built(spark, path)
-    return sinks.read_back(spark, path, FORECAST_SCHEMA, FORECAST_COLUMNS)
+    return forecast_table(spark, data_dir, again=True)
 
 
-def forecast_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored(spark, table_path(spark, data_dir, "risk_forecast"), FORECAST_SCHEMA, FORECAST_COLUMNS,
-                  lambda path: _write_forecast(spark, data_dir, path))
+def forecast_table(spark: SparkSession, data_dir: str, again: bool = False) -> DataFrame:
+    """The stored predictions."""
+    return stored(spark, data_dir, "risk_forecast", FORECAST_SCHEMA, FORECAST_COLUMNS,
+                  lambda folder: sinks.write_table(forecast_frame(spark, data_dir), f"{folder}/table"), again)
 
 
 def risk_map(spark: SparkSession, data_dir: str, age: str = "child", selected: str | None = None,

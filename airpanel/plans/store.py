@@ -1,36 +1,54 @@
-"""Tables written once per Spark application and read back by the jobs that need them.
+"""Tables that several jobs need, written once and read back until their inputs change.
 
-A job that several others depend on (the readings table, the yearly statistics, the metric
-table, the forecast) writes its result to the shared folder; later jobs of the same
-application read the stored table instead of re-running its lineage. A new application
-rebuilds, so a stored table never outlives the data it came from.
+Every build goes to a folder of its own, so results handed out earlier stay readable and two
+applications never write to the same place. A build is found again, by later jobs and by later
+applications, as long as the files of the input folder keep their names, sizes and times. Old
+builds lie under ``airpanel/`` in the folder of ``spark.checkpoint.dir``; they may be deleted when
+nothing reads them any more.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airpanel import __version__
+from airpanel.session import table_path
 from airpanel.sources import sinks
 
-_built: set[tuple[str, str]] = set()
+FINISHED = "_FINISHED"
 
 
-def mark_built(spark: SparkSession, path: str) -> None:
-    _built.add((spark.sparkContext.applicationId, path))
+def _inputs(spark: SparkSession, data_dir: str) -> str:
+    """A hash of the names, sizes and times of all files in ``data_dir``; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{__version__}-{state[0]}-{(state[1] or 0) & (2 ** 64 - 1):016x}"
 
 
-def stored(spark: SparkSession, path: str, schema: T.StructType, columns: list[str],
-           build: Callable[[str], None]) -> DataFrame:
-    """Read the table at ``path``, running ``build(path)`` first if this application has not."""
-    if (spark.sparkContext.applicationId, path) not in _built:
-        build(path)
-        mark_built(spark, path)
-    return sinks.read_back(spark, path, schema, columns)
+def built(spark: SparkSession, data_dir: str, name: str, write: Callable[[str], None], again: bool = False) -> str:
+    """The folder of the newest finished build of ``name``; ``write(folder)`` makes one if there is none.
 
+    With ``again`` a new one is made in any case.
+    """
+    builds = f"{table_path(spark, data_dir, name)}/{_inputs(spark, data_dir)}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(builds).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    finished = [] if again else list(files.globStatus(path(f"{builds}/*/{FINISHED}")) or [])
+    if finished:
+        return max(finished, key=lambda f: f.getModificationTime()).getPath().getParent().toString()
+    folder = f"{builds}/{uuid.uuid4().hex}"
+    write(folder)
+    files.create(path(f"{folder}/{FINISHED}")).close()
+    return folder
 
-def is_built(spark: SparkSession, path: str) -> bool:
-    """Whether this application has already written the table at ``path``."""
-    return (spark.sparkContext.applicationId, path) in _built
+
+def stored(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, columns: list[str],
+           write: Callable[[str], None], again: bool = False) -> DataFrame:
+    """The table that ``write(folder)`` puts into ``folder/table``, from a finished build or a new one."""
+    folder = built(spark, data_dir, name, write, again)
+    return sinks.read_back(spark, f"{folder}/table", schema, columns)

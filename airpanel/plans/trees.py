@@ -1,7 +1,7 @@
 """Tree-model jobs: boosted trees per age group and unified, gain importance and Shapley values.
 
 All models train on the 80% share of ``split_80_20`` and are scored on the other 20%. The
-unified model is saved to the shared folder once per application; importance and attribution
+unified model is saved to the shared folder once for the same inputs; importance and attribution
 load it from there, and its held-out predictions are written beside it.
 """
 
@@ -17,8 +17,7 @@ from airpanel.operators import panel as P
 from airpanel.operators import trees as TR
 from airpanel.plans import models as model_plans
 from airpanel.plans import panel as panel_plans
-from airpanel.plans.store import is_built, mark_built
-from airpanel.session import table_path
+from airpanel.plans.store import built
 
 # Boosting settings: (trees, learning rate, maximum depth).
 PER_AGE = (200, 0.05, 4)
@@ -74,31 +73,39 @@ def _unified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_unified(spark: SparkSession, data_dir: str) -> tuple[GBTRegressionModel, str]:
-    """The unified model, fitted and saved once per application, then loaded from the shared folder."""
-    path = table_path(spark, data_dir, "gbt_unified_model")
-    if is_built(spark, path):
-        return GBTRegressionModel.load(path), path
-    trees, step, depth = UNIFIED
-    rows = _unified_rows(spark, data_dir)
-    model = TR.fit_gbt(rows.where(~F.col("is_test")), UNIFIED_FEATURES, "rate", trees, step, depth)
-    model.write().overwrite().save(path)
-    scored = model.transform(TR.assemble(rows.where(F.col("is_test")), UNIFIED_FEATURES))
-    (scored.select(*KEYS, "rate", "prediction").write.mode("overwrite")
-           .parquet(table_path(spark, data_dir, "gbt_unified_predictions")))
-    mark_built(spark, path)
-    return model, path
+    """The unified model and its folder: fitted and saved once for these inputs, then loaded.
+
+    Its held-out predictions lie beside it.
+    """
+    def write(folder: str) -> None:
+        trees, step, depth = UNIFIED
+        rows = _unified_rows(spark, data_dir)
+        model = TR.fit_gbt(rows.where(~F.col("is_test")), UNIFIED_FEATURES, "rate", trees, step, depth)
+        model.save(f"{folder}/model")
+        scored = model.transform(TR.assemble(rows.where(F.col("is_test")), UNIFIED_FEATURES))
+        scored.select(*KEYS, "rate", "prediction").write.parquet(f"{folder}/predictions")
+
+    folder = built(spark, data_dir, "gbt_unified", write)
+    return GBTRegressionModel.load(f"{folder}/model"), folder
 
 
 def gbt_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model for both ages (age code as a feature): held-out R², RMSE and row counts."""
-    _fit_unified(spark, data_dir)
+    _, folder = _fit_unified(spark, data_dir)
     rows = _unified_rows(spark, data_dir)
     n_train = rows.where(~F.col("is_test")).count()
-    predicted = spark.read.parquet(table_path(spark, data_dir, "gbt_unified_predictions"))
+    predicted = spark.read.parquet(f"{folder}/predictions")
     return (TR.held_out_scores(predicted, "rate")
             .select("r2", "rmse", F.lit(n_train).cast("long").alias("n_train"), F.col("n_test").cast("long")))
 
 
+def gbt_unified_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted ED rate of every held-out row of the unified model."""
+    _, folder = _fit_unified(spark, data_dir)
+    return spark.read.parquet(f"{folder}/predictions").select(
+        *KEYS, F.col("rate").alias("actual"), F.col("prediction").alias("predicted"))
+
+
 def gbt_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain share and rank of each feature of the unified model."""
     model, _ = _fit_unified(spark, data_dir)
@@ -108,8 +115,8 @@ def gbt_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapley(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interventional Shapley values of the unified model for every held-out row and feature."""
-    model, path = _fit_unified(spark, data_dir)
+    model, folder = _fit_unified(spark, data_dir)
     rows = _unified_rows(spark, data_dir)
-    boxes = TR.leaf_boxes(spark, path, model.treeWeights, len(UNIFIED_FEATURES))
+    boxes = TR.leaf_boxes(spark, f"{folder}/model", model.treeWeights, len(UNIFIED_FEATURES))
     shares = TR.subset_shares(rows.where(~F.col("is_test")), UNIFIED_FEATURES, boxes)
     return TR.shapley(rows.where(F.col("is_test")), KEYS, UNIFIED_FEATURES, boxes, shares)

@@ -29,6 +29,11 @@ DAILY_READING = _schema(
     ("source_file", S),
 )
 
+READING_SUPPLEMENT = T.StructType([DAILY_READING[name] for name in (
+    "state_code", "county_code", "site_num", "parameter_code", "poc", "latitude", "longitude", "parameter_name",
+    "date_local", "units_of_measure", "arithmetic_mean", "first_max_value", "aqi", "state_name", "county_name",
+    "city_name", "date_of_last_change", "source_file")])
+
 DAILY_AQI = _schema(
     ("state_name", S), ("county_name", S), ("state_code", S), ("county_code", S), ("date", DT),
     ("aqi", I), ("category", S), ("defining_parameter", S), ("defining_site", S),
@@ -77,6 +82,7 @@ COUNTY_SHAPES = T.StructType([
 
 SCHEMAS: dict[str, T.StructType] = {
     "daily_reading": DAILY_READING,
+    "reading_supplement": READING_SUPPLEMENT,
     "daily_aqi": DAILY_AQI,
     "annual_aqi": ANNUAL_AQI,
     "ed_visits": ED_VISITS,

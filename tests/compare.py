@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["daily_reading", "daily_aqi", "annual_aqi", "ed_visits", "asthma_deaths",
+TABLES = ["daily_reading", "reading_supplement", "daily_aqi", "annual_aqi", "ed_visits", "asthma_deaths",
           "asthma_prevalence", "county_ref", "county_shapes"]
 
 

@@ -1,4 +1,4 @@
-"""Exact grouped quantiles against pandas, for any bucket count and awkward groups."""
+"""Exact grouped quantiles against pandas, for any number of slices and awkward groups; sketched ones against exact ranks."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from airpanel.operators import annual
 from airpanel.operators.quantiles import exact_quantiles
+from airpanel.plans import exposure
 
 PROBS = [0.1, 0.25, 0.5, 0.75, 0.9]
 
@@ -26,10 +28,21 @@ def _data(spark):
     return pdf, df
 
 
-@pytest.mark.parametrize("buckets,one_task", [(4096, 0), (7, 0), (1, 0), (4096, 10**9)])
-def test_matches_pandas(spark, buckets, one_task):
+@pytest.fixture(params=["1", "8", "200"])
+def partitions(spark, request):
+    """From one slice per group to many, none of them merged again."""
+    settings = {"spark.sql.shuffle.partitions": request.param, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_matches_pandas(spark, partitions):
     pdf, df = _data(spark)
-    got = (exact_quantiles(df, ["g", "h"], "x", PROBS, moments=True, buckets=buckets, one_task_values=one_task)
+    got = (exact_quantiles(df, ["g", "h"], "x", PROBS, moments=True)
            .toPandas().sort_values(["g", "h"]).reset_index(drop=True))
     want = (pdf.dropna().groupby(["g", "h"])["x"]
             .agg([lambda s, p=p: s.quantile(p) for p in PROBS] + ["mean", "var", "min", "max"]).reset_index())
@@ -38,19 +51,26 @@ def test_matches_pandas(spark, buckets, one_task):
     assert np.allclose(np.nan_to_num(got[cols].to_numpy(float)), np.nan_to_num(want.iloc[:, 2:].to_numpy(float)))
 
 
-@pytest.mark.parametrize("one_task", [0, 10**9])
-def test_without_keys(spark, one_task):
+def test_without_keys(spark, partitions):
     pdf, df = _data(spark)
-    row = exact_quantiles(df, [], "x", PROBS, one_task_values=one_task).collect()[0]
+    row = exact_quantiles(df, [], "x", PROBS).collect()[0]
     assert np.allclose([row[f"percentile_{int(p * 100)}"] for p in PROBS], pdf.x.quantile(PROBS).to_numpy())
 
 
-def test_particle_statistics_through_buckets(spark, small_dir, odd_dir, monkeypatch):
-    """The bucketed path (used when a group is too large for one task) on the real tables."""
-    from airpanel.operators import quantiles
-    from airpanel.plans import exposure
-    from compare import assert_same
-
-    monkeypatch.setattr(quantiles, "ONE_TASK_VALUES", 0)
-    for data_dir in (small_dir, odd_dir):
-        assert_same(exposure.annual_particle_stats(spark, data_dir), data_dir, exposure.ANNUAL_PARTICLE_STATS_SQL)
+def test_sketched_statistics_are_near(spark, mid_dir):
+    """Every sketched quantile has a rank within 1 % of the wanted one, or is the nearest value."""
+    keys = ["year", "grp", "state_code", "county_code"]
+    readings = exposure.readings_table(spark, mid_dir)
+    got = annual.approx_particle_stats(readings).toPandas().set_index(keys)
+    values = readings.select(*keys, "date_local", "arithmetic_mean").toPandas().groupby(keys)
+    assert len(got) == len(values)
+    for key, rows in values:
+        x, row = np.sort(rows.arithmetic_mean.dropna().to_numpy()), got.loc[key]
+        assert row.days_recorded == rows.date_local.nunique()
+        for p, column in zip(annual.PROBS, annual.QUANTILE_COLUMNS):
+            if not len(x):
+                assert np.isnan(row[column])
+                continue
+            low, high = np.searchsorted(x, row[column]), np.searchsorted(x, row[column], "right") - 1
+            want = p * (len(x) - 1)
+            assert low <= high and max(low - want, want - high) <= max(0.5, 0.01 * len(x))
