@@ -15,14 +15,14 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airpanel.llm import tables, tokenizer
 from airpanel.llm.token_counts import PART_CHARS
 
 SHARD_PIECES = 4000
-PIECE_FIELDS = "id, row, piece, start, length, ids_crc32"
+PIECE_FIELDS = "id, row, piece, start, length, ids"
 
 
 def cut(length: int, room: int) -> list[tuple[int, int]]:
@@ -32,26 +32,30 @@ def cut(length: int, room: int) -> list[tuple[int, int]]:
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, room: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """One row per piece: id, row, piece, start, length, ids_crc32 (of little-endian 32-bit ids)."""
+    """One row per piece: id, row, piece, start, length, ids (the token ids themselves)."""
     source = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
                          F.col(text_col).alias("text"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = tokenizer.load(tokenizer_path)
         for batch in batches:
-            of, out = [], []
+            of, out, ids = [], [], []
             for i, text in enumerate(batch.column(2).to_pylist()):
-                ids = b"".join(enc.ids(p).astype("<u4").tobytes() for p in enc.parts(text or "", PART_CHARS))
-                ids += end_id.to_bytes(4, "little")
-                for n, (start, length) in enumerate(cut(len(ids) // 4, room)):
+                own = [*(enc.ids(p) for p in enc.parts(text or "", PART_CHARS)), np.array([end_id], np.uint32)]
+                for n, (start, length) in enumerate(cut(sum(map(len, own)), room)):
                     of.append(i)
-                    out.append((n, start, length, crc32(ids[4 * start:4 * (start + length)])))
-            columns = [pa.array(c, pa.int64()) for c in zip(*out)] if out else [pa.array([], pa.int64())] * 4
+                    out.append((n, start, length))
+                ids += own
+            columns = [pa.array(c, pa.int64()) for c in zip(*out)] if out else [pa.array([], pa.int64())] * 3
+            # The pieces of a document follow each other without gaps, so their lengths alone divide the ids.
+            ends = np.cumsum([0, *(length for _, _, length in out)])
+            tokens = pa.array(np.concatenate(ids).astype(np.int32) if ids else [], pa.int32())
+            columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens))
             yield pa.RecordBatch.from_arrays([c.take(pa.array(of, pa.int64())) for c in batch.columns[:2]] + columns,
                                              PIECE_FIELDS.split(", "))
 
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(tokenize, f"id {kind}, row long, piece long, start long, length long, ids_crc32 long")
+    return source.mapInArrow(tokenize, f"id {kind}, row long, piece long, start long, length long, ids array<int>")
 
 
 class _Room:
@@ -163,18 +167,20 @@ def _epoch(islands: DataFrame, size: int, children: int) -> DataFrame:
 
 def pack(docs: DataFrame, tokenizer_path: str, room: int = 1024, end_id: int = 2, islands: int = 2, epochs: int = 2,
          children: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per piece: id, piece, start, length, ids_crc32, sequence_id, offset.
+    """One row per piece: id, row, piece, start, length, ids, sequence_id, offset.
 
     Every document, null and empty texts included, ends with ``end_id`` and is packed whole; only
-    those longer than ``room`` are cut. Rows with equal ids are separate documents. Sequences have
-    no gaps. A shard holds about SHARD_PIECES pieces, whatever the number of documents.
+    those longer than ``room`` are cut. Rows with equal ids are separate documents, which ``row`` tells
+    apart. Sequences have no gaps: the ``ids`` of their pieces, in order of ``offset``, are the sequence.
+    A shard holds about SHARD_PIECES pieces, whatever the number of documents; token ids stay out of
+    the shards and are joined to the places found.
     """
     found = tables.stored(pieces(docs, tokenizer_path, room, end_id, id_col, text_col))
     full, part = found.where(F.col("length") == room), found.where(F.col("length") < room)
     count = max(1, -(-part.count() // SHARD_PIECES))
     shards = tables.stored(
         part.groupBy(F.pmod(F.xxhash64("row", "piece"), F.lit(count)).alias("shard"))
-        .agg(F.array_sort(F.collect_list(F.struct("row", "piece", "id", "start", "length", "ids_crc32"))).alias("pieces")))
+        .agg(F.array_sort(F.collect_list(F.struct("row", "piece", "length"))).alias("pieces")))
     lengths = shards.select("shard", F.col("pieces.length").alias("lengths"))
     none = F.array().cast("array<array<int>>")
     state = lengths.select("*", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"), none.alias("elites"))
@@ -188,15 +194,26 @@ def pack(docs: DataFrame, tokenizer_path: str, room: int = 1024, end_id: int = 2
               .select("shard", F.explode(F.arrays_zip("pieces", "place")).alias("p"))
               .select("shard", F.col("p.place").alias("place"), "p.pieces.*"))
     line = Window.partitionBy("shard", "place").orderBy("row", "piece").rowsBetween(Window.unboundedPreceding, 0)
-    packed = placed.select("*", F.shiftleft("shard", 32).bitwiseOR(F.col("place").cast("long")).alias("sequence_id"),
+    places = placed.select("row", "piece", F.shiftleft("shard", 32).bitwiseOR(F.col("place").cast("long")).alias("sequence_id"),
                            (F.sum("length").over(line) - F.col("length")).alias("offset"))
+    packed = part.join(places, ["row", "piece"])
     alone = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"),
                         F.lit(0).cast("long").alias("offset"))
-    columns = [F.col("id").alias(id_col), F.col("piece").cast("int").alias("piece"), "start", "length", "ids_crc32",
+    columns = [F.col("id").alias(id_col), "row", F.col("piece").cast("int").alias("piece"), "start", "length", "ids",
                "sequence_id", "offset"]
     return packed.select(*columns).unionByName(alone.select(*columns))
 
 
+def ids_crc32(ids: Column) -> Column:
+    """The CRC-32 of token ids as little-endian 32-bit integers."""
+    def digest(pieces: pd.Series) -> pd.Series:
+        return pd.Series([crc32(np.asarray(p, "<i4").tobytes()) for p in pieces], dtype="int64")
+
+    return F.pandas_udf(digest, "long")(ids)
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens of the 50k byte-level BPE vocabulary."""
-    return pack(tables.read(spark, data_dir, "documents"), tokenizer.default_path("byte_bpe_50k.json"))
+    """All documents packed into sequences of 1024 tokens of the 50k byte-level BPE vocabulary, ids as checksums."""
+    packed = pack(tables.read(spark, data_dir, "documents"), tokenizer.default_path("byte_bpe_50k.json"))
+    return packed.select("doc_id", "row", "piece", "start", "length", ids_crc32(F.col("ids")).alias("ids_crc32"),
+                         "sequence_id", "offset")

@@ -33,7 +33,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every token piece in sequences of 1024 tokens."""
+    """The token ids of every piece with their place in sequences of 1024 tokens."""
     return packing.pack(docs, tokenizer.default_path("byte_bpe_50k.json"))
 
 

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from airpanel.llm import (exact_duplicates, mixture, near_duplicates, neighbours, packing, personal_data, quality, tagger,
                           token_counts, tokenizer, toxicity, url_lists)
 
@@ -96,6 +97,17 @@ def test_packing_is_gapless_and_whole(spark, texts):
         assert len(found[i]) == 1 or all(n == 1024 for _, _, n in sorted(found[i])[1:])
 
 
+def test_packed_sequences_hold_the_tokens(spark, texts):
+    enc = tokenizer.load(os.path.join(os.environ["TOKENIZER_DIR"], BPE))
+    docs = table(spark, texts).unionByName(table(spark, texts[:3])).unionByName(table(spark, ["a b"]))  # ids come again
+    found = {}
+    for r in corpus_pipeline.packed_sequences(spark, docs, "").collect():
+        assert len(r.ids) == r.length
+        found.setdefault((r.doc_id, r.row), []).append((r.piece, r.ids))
+    got = sorted((i, [t for _, ids in sorted(p) for t in ids]) for (i, _), p in found.items())
+    assert got == sorted((i, [*enc.ids(t or "").tolist(), 2]) for i, t in [*enumerate(texts), *enumerate(texts[:3]), (0, "a b")])
+
+
 def test_mixture_meets_its_targets(spark, texts):
     sources = [("b", "a", None, "c")[i % 4] for i in range(len(texts))]
     rows = mixture.mixture(table(spark, texts, sources)).collect()
