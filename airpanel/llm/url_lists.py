@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Scheme, user information up to the last @, then the host: an IPv6 address in brackets or all up to the port.
+AUTHORITY = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#\\]*\]|[^/?#\\:]*)"
+
+
 def host(url: Column) -> Column:
-    """The host of a URL in lower case, without a final dot; null where there is none."""
-    return F.nullif(F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit(".")), F.lit(""))
+    """The host of a URL in lower case, without a final dot; null where there is none.
+
+    Only the part before the path is looked at, so URLs with characters that the standard forbids
+    have a host too. Like browsers, it takes a backslash for a slash after the host.
+    """
+    return F.nullif(F.rtrim(F.lower(F.regexp_extract(url, AUTHORITY, 1)), F.lit(". \t\r\n")), F.lit(""))
 
 
 def validity(entries: DataFrame) -> DataFrame:
@@ -35,7 +43,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page
     An entry covers its host and all hosts below it. The most specific listed host is reported,
     with all its categories active that day. Captures are first reduced to distinct (host, day)
     pairs, so a host with a large share of the captures is judged once per day and not once per
-    capture. A capture without a valid URL or a day is not blocked.
+    capture. A capture without a host or a day is not blocked.
     """
     seen = captures.select(F.col(id_col).alias("id"), host(F.col(url_col)).alias("host"),
                            F.col(day_col).cast("date").alias("day"))

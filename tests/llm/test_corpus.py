@@ -185,6 +185,22 @@ def test_dated_lists(spark):
     assert got == {1: True, 2: False, 3: True, 4: False, 5: False, 6: False}
 
 
+def test_hosts_of_loosely_written_urls(spark):
+    # Made up for the test: URLs as pages write them, many of them not valid.
+    want = {"http://spam.test/a b": "spam.test", "http://spam.test/a|b{c": "spam.test", 'http://spam.test/?q="x"': "spam.test",
+            "http://spam.test/100%": "spam.test", "http://my_spam.test/a": "my_spam.test", "http://Bücher.test/ü": "bücher.test",
+            " HTTPS://me:pw@x@Spam.test.:8080/a@b.test": "spam.test", "http://spam.test\\@fine.test/": "spam.test",
+            "//spam.test?u=http://fine.test": "spam.test", "http://spam.test#x@fine.test": "spam.test", "http://spam.test \n": "spam.test",
+            "http://[::1]:80/": "[::1]", "mailto:a@spam.test": None, "/a//spam.test": None, "http:///a": None, "": None, None: None}
+    urls = spark.createDataFrame([(u,) for u in want], "url string")
+    assert {r.url: r.host for r in urls.select("url", url_lists.host(urls.url).alias("host")).collect()} == want
+    captures = urls.selectExpr("url as page_id", "url", "'2024-01-05' as fetched_on")
+    entries = spark.createDataFrame([(h, "x", "add", "2024-01-01") for h in ("spam.test", "my_spam.test", "bücher.test")],
+                                    "host string, category string, action string, on string")
+    got = {r.page_id: r.blocked for r in url_lists.filter_captures(captures, entries).collect()}
+    assert got == {u: h is not None and h != "[::1]" for u, h in want.items()}
+
+
 @pytest.mark.parametrize("run", [exact_duplicates.exact_duplicates, near_duplicates.near_duplicates, mixture.mixture])
 def test_empty_tables(spark, run):
     assert run(table(spark, [])).count() == 0
