@@ -8,11 +8,9 @@ and gives its quota of blocks from the start of that line, going round again for
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airpanel.llm import tables
@@ -121,35 +119,18 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: floa
                     .alias("taken")))
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """The start of each text up to the end of its ``count``-th word."""
-    def cut(t: str, n: int) -> str:
-        for i, m in enumerate(re.finditer(tables.WORD, t), 1):
-            if i == n:
-                return t[:m.end()]
-        return t
-
-    def cuts(texts: pd.Series, counts: pd.Series) -> pd.Series:
-        return pd.Series([cut(t, n) for t, n in zip(texts, counts)], dtype=object)
-
-    return F.pandas_udf(cuts, "string")(text, count)
-
-
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The mixture itself, with the columns of ``docs``: each row as often as the mixture takes it whole.
+    """The mixture itself, with the columns of ``docs``: each row as often as the mixture takes it, always whole.
 
-    Where the last block ends inside a document, a row with its first words follows, and n_chars, if
-    there is one, is counted anew. Documents without words are left out; rows with one id are taken alike.
+    Where a shard's last block ends inside a document, that one is taken once more if at least half
+    of its words are due, so a shard misses its words by half a document at most. Documents without
+    words are left out; rows with one id are taken alike.
     """
     taken = (mixture(docs, id_col=id_col, text_col=text_col, **options).where("taken > 0").groupBy(id_col)
              .agg(F.max(F.struct("taken", "size")).alias("_mix")).withColumnRenamed(id_col, "_mixed_id"))
     rows = docs.join(taken, docs[id_col].eqNullSafe(taken["_mixed_id"]))
-    whole, rest = F.floor(F.col("_mix.taken") / F.col("_mix.size")).cast("int"), F.col("_mix.taken") % F.col("_mix.size")
-    full = rows.where(whole > 0).withColumn("_turn", F.explode(F.sequence(F.lit(1), whole))).select(*docs.columns)
-    part = rows.where(rest > 0).withColumn(text_col, first_words(F.col(text_col), rest))
-    if "n_chars" in docs.columns:
-        part = part.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
-    return full.unionByName(part.select(*docs.columns))
+    times = F.round(F.col("_mix.taken") / F.col("_mix.size")).cast("int")
+    return rows.where(times > 0).withColumn("_turn", F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,6 +121,17 @@ def test_mixture_meets_its_targets(spark, texts):
     assert sum(target.values()) == pytest.approx(1.5 * sum(r.size for r in rows))
 
 
+def test_mixed_documents_are_whole(spark, texts):
+    docs = table(spark, texts, [("b", "a", None, "c")[i % 4] for i in range(len(texts))])
+    taken = {r.doc_id: r.taken / r.size for r in mixture.mixture(docs).collect() if r.size}
+    assert any(t % 1 for t in taken.values())  # some blocks end inside a document
+    got = {}
+    for r in mixture.mixed(docs).collect():
+        assert r.text == texts[r.doc_id]
+        got[r.doc_id] = got.get(r.doc_id, 0) + 1
+    assert got == {i: int(t + 0.5) for i, t in taken.items() if t >= 0.5}
+
+
 def test_apportionment_equals_one_seat_at_a_time():
     rng = np.random.default_rng(3)
     for _ in range(30):
