@@ -15,15 +15,16 @@ PART_CHARS = 1 << 16
 
 
 def _balanced(parts: Iterator[tuple[int, str]]) -> Iterator[list[tuple[int, str]]]:
-    """Parts in batches of about BATCH_BYTES characters, however long the single texts are."""
+    """Parts in batches of about BATCH_BYTES of UTF-8, however long the single texts are."""
     batch, size = [], 0
     for row, part in parts:
         batch.append((row, part))
-        size += len(part)
+        size += len(part.encode("utf-8", "replace"))
         if size >= BATCH_BYTES:
             yield batch
             batch, size = [], 0
-    yield batch
+    if batch:
+        yield batch
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024,
@@ -40,8 +41,8 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024,
             n = [0] * len(texts)
             parts = ((i, p) for i, t in enumerate(texts) for p in enc.parts(t, PART_CHARS))
             for group in _balanced(parts):
-                for i, part in group:
-                    n[i] += len(enc.ids(part))
+                for (i, _), tokens in zip(group, enc.counts([part for _, part in group])):
+                    n[i] += tokens
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n, pa.int64())],
                                              ["id", "n_bytes", "n_tokens"])
 

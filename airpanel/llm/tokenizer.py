@@ -63,10 +63,13 @@ class Tokenizer:
 
             model = sentencepiece.SentencePieceProcessor(model_file=path)
             self._slow = lambda text: model.encode(text, num_threads=1)
+            self._batch = self._slow
             return
         with open(path, encoding="utf-8") as f:
             self._fast = _byte_level(json.load(f))
-        if self._fast is None:
+        if self._fast is not None:
+            self._batch = lambda texts: self._fast.encode_batch(texts, num_threads=1, allowed_special="all")
+        else:
             from tokenizers import Tokenizer as Library
 
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -74,12 +77,17 @@ class Tokenizer:
             library.no_truncation()
             library.no_padding()
             self._slow = lambda text: library.encode(text, add_special_tokens=False).ids
+            self._batch = lambda texts: [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
     def ids(self, text: str) -> np.ndarray:
         if self._fast is None:
             return np.asarray(self._slow(text), dtype=np.uint32)
         return self._fast.encode_to_numpy(text, allowed_special="all")
 
+    def counts(self, texts: list[str]) -> list[int]:
+        """The number of ids of each text, from one batch call of the library."""
+        return [len(ids) for ids in self._batch(texts)]
+
     def parts(self, text: str, size: int) -> Iterator[str]:
         """``text`` in parts of about ``size`` characters whose ids add up to those of the whole.
 

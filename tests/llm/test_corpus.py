@@ -82,6 +82,15 @@ def test_token_counts_equal_the_library(spark, texts):
     assert np.array_equal(np.concatenate([enc.ids(p) for p in enc.parts(whole, 1000)]), enc.ids(whole))
 
 
+def test_token_counts_go_through_balanced_batches(texts):
+    groups = list(token_counts._balanced((i, "数" * 100_000) for i in range(10)))  # 300,000 bytes each
+    assert [len(g) for g in groups] == [4, 4, 2] and list(token_counts._balanced(iter([]))) == []
+    some = [t or "" for t in texts] + ["c<|endoftext|> d"]
+    for name in (BPE, "word_bpe_49k.json", "piece_bpe_32k.model"):
+        enc = tokenizer.load(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        assert enc.counts(some) == [len(enc.ids(t)) for t in some]
+
+
 def test_packing_is_gapless_and_whole(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], BPE)
     rows = packing.pack(table(spark, texts), path).collect()
