@@ -54,10 +54,14 @@ def _byte_level(spec: dict):
 
 
 class Tokenizer:
-    """``ids(text)``: the ids without begin, end or other added tokens, as unsigned 32-bit integers."""
+    """``ids(text)``: the ids without begin, end or other added tokens, as unsigned 32-bit integers.
+
+    tiktoken gives up on white space of several hundred thousand characters in a row; such texts are
+    encoded by the file's own library.
+    """
 
     def __init__(self, path: str):
-        self._fast = None
+        self._path, self._fast = path, None
         if path.endswith(".model"):
             import sentencepiece
 
@@ -70,23 +74,35 @@ class Tokenizer:
         if self._fast is not None:
             self._batch = lambda texts: self._fast.encode_batch(texts, num_threads=1, allowed_special="all")
         else:
-            from tokenizers import Tokenizer as Library
+            self._batch = lambda texts: [e.ids for e in self._library.encode_batch(texts, add_special_tokens=False)]
+
+    @functools.cached_property
+    def _library(self):
+        from tokenizers import Tokenizer as Library
 
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            library = Library.from_file(path)
-            library.no_truncation()
-            library.no_padding()
-            self._slow = lambda text: library.encode(text, add_special_tokens=False).ids
-            self._batch = lambda texts: [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        library = Library.from_file(self._path)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
+    def _slow(self, text: str) -> list[int]:
+        return self._library.encode(text, add_special_tokens=False).ids
 
     def ids(self, text: str) -> np.ndarray:
-        if self._fast is None:
-            return np.asarray(self._slow(text), dtype=np.uint32)
-        return self._fast.encode_to_numpy(text, allowed_special="all")
+        if self._fast is not None:
+            try:
+                return self._fast.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                pass
+        return np.asarray(self._slow(text), dtype=np.uint32)
 
     def counts(self, texts: list[str]) -> list[int]:
         """The number of ids of each text, from one batch call of the library."""
-        return [len(ids) for ids in self._batch(texts)]
+        try:
+            return [len(ids) for ids in self._batch(texts)]
+        except ValueError:
+            return [len(self.ids(text)) for text in texts]
 
     def parts(self, text: str, size: int) -> Iterator[str]:
         """``text`` in parts of about ``size`` characters whose ids add up to those of the whole.
