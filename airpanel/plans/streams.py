@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airpanel.operators import annual
 from airpanel.session import HOME_STATE, table_path
+from airpanel.sources import versions
 from airpanel.sources.tables import SCHEMAS, stream_source
 from airpanel.streaming import aqi as aqi_stream
 from airpanel.streaming import readings as reading_stream
@@ -24,7 +24,7 @@ STREAM_AQI_COLUMNS = ["year", "county", "days_recorded", "avg_val", "variance",
 def stream_daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the daily readings into the readings table; latest revision per key, revisions counted."""
     path = table_path(spark, data_dir, "stream_readings")
-    source, only = stream_source(data_dir, "daily_reading")
+    source, only = stream_source(spark, data_dir, "daily_reading")
     query = reading_stream.start_readings_stream(
         spark, source, path, table_path(spark, data_dir, "stream_readings_checkpoint"),
         table_path(spark, data_dir, "stream_readings_quarantine"), SCHEMAS["daily_reading"], file_filter=only)
@@ -35,15 +35,14 @@ def stream_daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_aqi_stats(spark: SparkSession, data_dir: str, state: str = HOME_STATE) -> DataFrame:
     """Stream daily county AQI and keep the state's yearly statistics current, year by year."""
     stats_path = table_path(spark, data_dir, f"stream_aqi_stats_{state}")
-    source, only = stream_source(data_dir, "daily_aqi")
+    source, only = stream_source(spark, data_dir, "daily_aqi")
     query = aqi_stream.start_aqi_stats_stream(
         spark, source, table_path(spark, data_dir, f"stream_aqi_daily_{state}"), stats_path,
         table_path(spark, data_dir, f"stream_aqi_checkpoint_{state}"), state, SCHEMAS["daily_aqi"], file_filter=only)
     query.awaitTermination()
     from airpanel.plans.exposure import AQI_STATS_SCHEMA
 
-    return (spark.read.schema(AQI_STATS_SCHEMA).parquet(stats_path)
-                 .select(*annual.AQI_COLUMNS).select(*STREAM_AQI_COLUMNS))
+    return versions.read(spark, stats_path, AQI_STATS_SCHEMA).select(*STREAM_AQI_COLUMNS)
 
 
 # --- the same results in SQL -------------------------------------------------------------------

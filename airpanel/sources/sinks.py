@@ -1,7 +1,7 @@
 """Writers for result tables.
 
-Yearly tables are written partitioned so that readers prune by year (and group or metric)
-and so that an incremental refresh rewrites only the partitions it touched. Before a
+Yearly tables are written partitioned so that readers prune by year (and group or metric).
+Tables that change after they were written are kept by ``sources.versions``. Before a
 partitioned write the rows are rebalanced on the partition columns: adaptive execution then
 splits a large partition value over several tasks and packs small ones together, so each
 folder gets a few well-sized files instead of one file per upstream task.
@@ -17,18 +17,10 @@ from pyspark.sql import types as T
 from airpanel.session import shared_dir
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace the table at ``path`` with ``df``, one folder per partition value."""
-    (df.hint("rebalance", *partition_by).write.mode(mode)
-       .option("partitionOverwriteMode", "static")
-       .partitionBy(*partition_by)
-       .parquet(path))
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; all others stay as they are."""
     (df.hint("rebalance", *partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+       .option("partitionOverwriteMode", "static")
        .partitionBy(*partition_by)
        .parquet(path))
 
@@ -51,12 +43,3 @@ def staged(df: DataFrame) -> DataFrame:
 def read_back(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
     """Read a written table with a declared schema (partition columns included), in column order."""
     return spark.read.schema(schema).parquet(path).select(*columns)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or
-                (fs.exists(p) and len(fs.listStatus(p)) > 0))

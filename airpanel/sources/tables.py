@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from airpanel.sources.paths import is_folder
+
 S, I, D, DT = T.StringType(), T.IntegerType(), T.DoubleType(), T.DateType()
 
 
@@ -102,13 +104,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_file(data_dir, name))
 
 
-def stream_source(data_dir: str, name: str) -> tuple[str, str | None]:
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
     """(folder, file-name filter) to stream one input table from.
 
     A table stored as a folder of files is streamed as that folder; a table stored as one file
     is streamed from its parent folder with a filter that admits only that file name.
     """
     path = table_file(data_dir, name)
-    if os.path.isdir(path) or "://" in path:
+    if is_folder(spark, path):
         return path, None
     return os.path.dirname(path) or ".", os.path.basename(path)

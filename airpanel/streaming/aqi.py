@@ -1,10 +1,10 @@
 """Yearly county AQI statistics kept current while daily AQI rows stream in.
 
-Two stored tables, both partitioned by year: the distinct daily rows of the state seen so far,
-and the yearly statistics. Each micro-batch rewrites only the years it touches: it merges its
+Two versioned tables, both partitioned by year: the distinct daily rows of the state seen so far,
+and the yearly statistics. Each micro-batch replaces only the years it touches: it merges its
 rows into those years' daily rows (exact copies collapse, so a repeat arriving late counts once
 and a replayed batch changes nothing) and recomputes their statistics exactly, including the
-percentiles, from the merged daily rows.
+percentiles, from the merged daily rows. A stop between the two writes is mended by the replay.
 """
 
 from __future__ import annotations
@@ -14,26 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airpanel.operators import annual
-from airpanel.sources import sinks
+from airpanel.sources import sinks, versions
+from airpanel.streaming.readings import partition_filter, partitions_of
 
 
 def upsert_daily_aqi(spark: SparkSession, batch: DataFrame, daily_path: str, stats_path: str,
-                     state: str, schema: T.StructType) -> list[int]:
+                     state: str, schema: T.StructType) -> None:
     """Merge one batch of raw daily AQI rows and refresh the statistics of the years it touches."""
-    rows = batch.where(F.col("state_name") == state).withColumn("year", F.year("date")).checkpoint()
-    years = sorted(r["year"] for r in rows.select("year").distinct().collect() if r["year"] is not None)
+    rows = sinks.staged(batch.where(F.col("state_name") == state).withColumn("year", F.year("date")))
+    years = partitions_of(rows, ["year"])
     if not years:
-        return []
-    merged = rows
-    if sinks.table_exists(spark, daily_path):
-        old = (spark.read.schema(T.StructType(schema.fields + [T.StructField("year", T.IntegerType())]))
-                    .parquet(daily_path).where(F.col("year").isin(years)))
-        merged = old.unionByName(rows)
-    merged = merged.dropDuplicates().checkpoint()
-    sinks.overwrite_partitions(merged, daily_path, ["year"])
-    stats = annual.aqi_stats(merged.drop("year"), state)
-    sinks.overwrite_partitions(stats, stats_path, ["year"])
-    return years
+        return
+    stored = T.StructType([*schema.fields, T.StructField("year", T.IntegerType())])
+    before = versions.read(spark, daily_path, stored).where(partition_filter(["year"], years))
+    merged = sinks.staged(before.unionByName(rows).dropDuplicates())
+    versions.replace_partitions(merged, daily_path, ["year"])
+    versions.replace_partitions(annual.aqi_stats(merged.drop("year"), state), stats_path, ["year"])
 
 
 def start_aqi_stats_stream(spark: SparkSession, source: str, daily_path: str, stats_path: str, checkpoint: str,

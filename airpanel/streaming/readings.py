@@ -2,10 +2,11 @@
 
 The readings table (partitioned by ``grp`` and ``year``) keeps one row per reading key with its
 latest revision and the sorted set of revision dates seen so far. A new batch of raw rows is
-merged partition by partition: only the (grp, year) partitions the batch touches are read,
-merged and rewritten (dynamic partition overwrite). Merging is idempotent - the revision set is
-a set and the winner is a deterministic maximum - so a batch replayed after a failure, or a
-repeat that arrives years after its first copy, changes nothing.
+merged partition by partition: only the (grp, year) partitions the batch touches are read, merged
+and replaced. Merging is idempotent - the revision set is a set and the winner is a deterministic
+maximum - so a batch replayed after a failure, or a repeat that arrives years after its first copy,
+changes nothing. Both tables are versioned (see ``sources.versions``): a stop at any moment leaves
+them as they were before the batch.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airpanel.operators import annual, ingest
-from airpanel.sources import sinks
+from airpanel.sources import sinks, versions
 
 PARTITIONS = ["grp", "year"]
+COUNTY = [*PARTITIONS, "state_code", "county_code"]
 STORED_COLUMNS = ingest.READING_COLUMNS + ["revision_dates"]
 
 
@@ -27,14 +29,12 @@ def _with_revisions(rows: DataFrame) -> DataFrame:
     return rows.select(*ingest.READING_COLUMNS, F.array("date_of_last_change").alias("revision_dates"))
 
 
-def merge_versions(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_versions(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Per reading key: the latest revision (ties: largest mean) and the union of revision dates.
 
     ``existing`` holds stored rows (with ``revision_dates``); ``batch`` holds tagged raw rows.
     """
-    rows = _with_revisions(batch)
-    if existing is not None:
-        rows = existing.select(*STORED_COLUMNS).unionByName(rows)
+    rows = existing.select(*STORED_COLUMNS).unionByName(_with_revisions(batch))
     key = Window.partitionBy(*ingest.READING_KEY)
     ordered = key.orderBy(F.col("date_of_last_change").desc(), F.col("arithmetic_mean").desc_nulls_last())
     dates = F.array_sort(F.array_distinct(F.flatten(F.collect_list("revision_dates").over(key))))
@@ -44,16 +44,16 @@ def merge_versions(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
                 .select(*STORED_COLUMNS))
 
 
-def touched(batch: DataFrame, columns: list[str]) -> list[tuple]:
-    """Distinct partition values of a batch; bounded by groups x years, not by the data."""
-    return [tuple(r) for r in batch.select(*columns).distinct().collect()]
-
-
 def partition_filter(columns: list[str], values: list[tuple]) -> Column:
-    conds = [reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in zip(columns, vals)]) for vals in values]
+    conds = [reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(columns, vals)]) for vals in values]
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
 
+def partitions_of(df: DataFrame, columns: list[str]) -> list[tuple]:
+    """Distinct partition values; bounded by groups x years, not by the data."""
+    return [tuple(r) for r in df.select(*columns).distinct().collect()]
+
+
 def stored_schema(spark: SparkSession) -> T.StructType:
     from airpanel.plans.exposure import READINGS_SCHEMA
 
@@ -63,13 +63,16 @@ def stored_schema(spark: SparkSession) -> T.StructType:
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
     """The stored readings with ``n_versions`` derived from the revision set."""
-    return (spark.read.schema(stored_schema(spark)).parquet(path)
-                 .withColumn("n_versions", F.size("revision_dates").cast("int")))
+    return (versions.read(spark, path, stored_schema(spark))
+            .withColumn("n_versions", F.size("revision_dates").cast("int")))
 
 
 def upsert_readings(spark: SparkSession, raw_batch: DataFrame, path: str, quarantine_path: str,
-                    batch_id: int | None = None) -> list[tuple]:
-    """Merge a raw batch into the readings table at ``path``; returns the touched (grp, year).
+                    batch_id: int | None = None) -> DataFrame | None:
+    """Merge a raw batch into the readings table at ``path``.
+
+    Returns the touched groups (grp, year, state_name, county_name), or None if the batch has no good row.
+    A county that the batch gives another name is touched under both names.
 
     Rows with a null key or an unparsable file name go to the quarantine table, one partition per
     batch id, so a replayed batch overwrites its own quarantine rows instead of adding them twice.
@@ -79,32 +82,42 @@ def upsert_readings(spark: SparkSession, raw_batch: DataFrame, path: str, quaran
         (parts.quarantined.withColumn("batch_id", F.lit(batch_id))
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("batch_id").parquet(quarantine_path))
-    good = parts.good.select(*ingest.READING_COLUMNS).checkpoint()
-    hit = touched(good, PARTITIONS)
+    good = sinks.staged(parts.good.select(*ingest.READING_COLUMNS))
+    hit = partitions_of(good, PARTITIONS)
     if not hit:
-        return []
-    existing = None
-    if sinks.table_exists(spark, path):
-        existing = (spark.read.schema(stored_schema(spark)).parquet(path)
-                         .where(partition_filter(PARTITIONS, hit)))
-    merged = merge_versions(existing, good).checkpoint()
-    sinks.overwrite_partitions(merged, path, PARTITIONS)
-    return hit
+        return None
+    existing = versions.read(spark, path, stored_schema(spark)).where(partition_filter(PARTITIONS, hit))
+    names = [*COUNTY, "state_name", "county_name"]
+    own = good.select(*names).distinct()
+    before = existing.select(*names).distinct().join(own, COUNTY, "left_semi")
+    groups = sinks.staged(own.unionByName(before).select(*PARTITIONS, "state_name", "county_name").distinct())
+    versions.replace_partitions(merge_versions(existing, good), path, PARTITIONS)
+    return groups
 
 
-def refresh_particle_stats(spark: SparkSession, readings_path: str, stats_path: str, hit: list[tuple],
+def read_particle_stats(spark: SparkSession, path: str) -> DataFrame:
+    from airpanel.plans.exposure import PARTICLE_STATS_SCHEMA
+
+    return versions.read(spark, path, PARTICLE_STATS_SCHEMA).select(*annual.PARTICLE_COLUMNS)
+
+
+def refresh_particle_stats(spark: SparkSession, readings_path: str, stats_path: str, touched: DataFrame,
                            state: str) -> None:
-    """Recompute the yearly particle statistics of the touched (grp, year) partitions only.
+    """Recompute the yearly particle statistics of the touched groups of one state.
 
-    A statistic's group is (year, grp, county), so every group with a changed reading lies in a
-    touched (grp, year); recomputing those slices and overwriting their year partitions leaves
-    all other years untouched. Within a touched year the untouched groups are recomputed from
-    unchanged rows and come out the same.
+    Only the touched (grp, year) partitions of the readings are read, and of these only the touched
+    counties. The statistics of all other groups are carried over as they stand.
     """
-    years = sorted({y for _, y in hit})
-    readings = read_readings(spark, readings_path).where(F.col("year").isin(years))
-    fresh = annual.particle_stats(readings, state).checkpoint()
-    sinks.overwrite_partitions(fresh, stats_path, ["year"])
+    groups = (touched.where(F.col("state_name") == state)
+              .select("year", "grp", F.col("county_name").alias("county")).distinct())
+    hit = partitions_of(groups, PARTITIONS)
+    if not hit:
+        return
+    readings = read_readings(spark, readings_path).where(partition_filter(PARTITIONS, hit))
+    own = readings.join(F.broadcast(groups.withColumnRenamed("county", "county_name")), [*PARTITIONS, "county_name"], "left_semi")
+    others = (read_particle_stats(spark, stats_path).where(F.col("year").isin(sorted({year for _, year in hit})))
+              .join(groups, annual.PARTICLE_GROUP, "left_anti"))
+    versions.replace_partitions(others.unionByName(annual.particle_stats(own, state)), stats_path, ["year"])
 
 
 def start_readings_stream(spark: SparkSession, source: str, path: str, checkpoint: str, quarantine_path: str,
