@@ -108,6 +108,8 @@ def ingest_aqi(raw: DataFrame) -> DataFrame:
 def quality_report(raw: DataFrame) -> DataFrame:
     """Per source file: input rows, exact repeats, superseded revisions and suspicious means.
 
+    Rows that ingestion sets aside leave nothing in the readings table, so all of them count as superseded.
+
     Per-row flags are summed at every level, so each level is an aggregate with map-side
     combine: (key, revision) -> key -> file. Only the first level sees the full row count.
     """
@@ -125,16 +127,17 @@ def quality_report(raw: DataFrame) -> DataFrame:
                              *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c)
                                for c in ("_null", "_nan", "_neg", "_late")]))
     per_key = (per_version.groupBy(*READING_KEY)
-                          .agg(*sums, F.count(F.lit(1)).alias("_versions")))
+                          .agg(*sums, F.count(F.lit(1)).alias("_versions"))
+                          .withColumn("_good", rejection().isNull()))
     return (per_key.groupBy("source_file")
                    .agg(F.sum("_rows").alias("rows"),
                         F.sum("_versions").alias("_distinct"),
-                        F.count(F.lit(1)).alias("_keys"),
+                        F.count_if("_good").alias("_kept"),
                         F.sum("_null").alias("null_means"),
                         F.sum("_nan").alias("nan_means"),
                         F.sum("_neg").alias("negative_means"),
                         F.sum("_late").alias("late_rows"))
                    .select("source_file", "rows",
                            (F.col("rows") - F.col("_distinct")).alias("exact_repeats"),
-                           (F.col("_distinct") - F.col("_keys")).alias("superseded"),
+                           (F.col("_distinct") - F.col("_kept")).alias("superseded"),
                            "null_means", "nan_means", "negative_means", "late_rows"))

@@ -58,12 +58,28 @@ def fill_by_group_mean(df: DataFrame, keys: Sequence[str], columns: Sequence[str
                        for c in df.columns])
 
 
-def impute_group_mean(demeaned: DataFrame) -> DataFrame:
-    """Fill gaps with the county mean of the demeaned values, drop incomplete rows, flag children."""
-    filled = fill_by_group_mean(demeaned, ["county"], POLLUTANT_COLUMNS)
+def impute_group_mean(demeaned: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Fill gaps with the county mean of the demeaned values, drop incomplete rows, flag children.
+
+    Rows that differ in the columns ``within`` belong to separate panels.
+    """
+    filled = fill_by_group_mean(demeaned, [*within, "county"], POLLUTANT_COLUMNS)
     return (filled.dropna(subset=["rate", *POLLUTANT_COLUMNS])
-                  .withColumn("is_child", (F.col("age") == "child").cast("int"))
-                  .select("year", "county", "age", "is_child", "rate", *POLLUTANT_COLUMNS))
+                  .withColumn("is_child", is_child())
+                  .select(*within, "year", "county", "age", "is_child", "rate", *POLLUTANT_COLUMNS))
+
+
+def is_child() -> Column:
+    return (F.col("age") == "child").cast("int")
+
+
+def histories(panel: DataFrame, years: Sequence[int]) -> DataFrame:
+    """``panel`` with a column ``target``: each row once for every one of ``years`` after its own.
+
+    The rows with one target are what was known before that year.
+    """
+    later = F.filter(F.array(*map(F.lit, years)), lambda y: y > F.col("year"))
+    return panel.withColumn("target", F.explode(later))
 
 
 def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

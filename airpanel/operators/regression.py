@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 
 from airpanel.functions.stats import t_two_sided_p, t_two_sided_p_udf
 
+# Smallest share of a direction of its own by which a scaled column counts as independent of the others.
+RANK_TOLERANCE = 1e-10
+
 
 @dataclass
 class LinearFit:
@@ -48,14 +51,40 @@ def _system(row, k: int) -> tuple[np.ndarray, np.ndarray]:
     return xtx, xty
 
 
+def _inverse(xtx: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The inverse of a system and whether it is one; where columns depend on one another, the pseudo-inverse.
+
+    Columns are brought to one scale first, so that their units don't decide what counts as dependent.
+    """
+    scale = np.sqrt(np.diag(xtx))
+    scale[scale == 0] = 1.0
+    values, vectors = np.linalg.eigh(xtx / np.outer(scale, scale))
+    kept = values > RANK_TOLERANCE
+    inverse = (vectors[:, kept] / values[kept]) @ vectors[:, kept].T
+    return inverse / np.outer(scale, scale), bool(kept.all())
+
+
 def solve(xtx: np.ndarray, xty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    try:
-        inv = np.linalg.inv(xtx)
-    except np.linalg.LinAlgError:
-        inv = np.linalg.pinv(xtx)
+    """Coefficients (the smallest ones that fit, if rows don't determine them) and the inverse of the system."""
+    inv, _ = _inverse(xtx)
     return inv @ xty, inv
 
 
+def fits_by(df: DataFrame, key: str, terms: dict[str, Column], y: Column) -> dict[object, tuple[list[float], int]]:
+    """{key: (coefficients, rows)} of one fit per value of ``key``, from one aggregate.
+
+    Values whose rows don't determine all coefficients are left out. The sums of every value come to
+    the driver, so ``key`` must have few of them.
+    """
+    x, out = list(terms.values()), {}
+    for row in df.groupBy(key).agg(*gram_aggregates(x, y)).collect():
+        xtx, xty = _system(row, len(x))
+        inv, determined = _inverse(xtx)
+        if determined:
+            out[row[key]] = ((inv @ xty).tolist(), row["n"])
+    return out
+
+
 def fit(df: DataFrame, terms: dict[str, Column], y: Column) -> LinearFit:
     """Ordinary least squares of ``y`` on the given term columns (include an intercept term)."""
     x = list(terms.values())
@@ -187,7 +216,7 @@ def cross_validate(spark: SparkSession, df: DataFrame, terms: dict[str, Column],
                       .withColumn("_m", fold_mean)
                       .groupBy("fold")
                       .agg(F.sum((F.col("_y") - F.col("predicted")) ** 2).alias("_sse"),
-                           F.sum((F.col("_y") - F.col("_m")) ** 2).alias("_sst"),
+                           F.when(F.min("_y") < F.max("_y"), F.sum((F.col("_y") - F.col("_m")) ** 2)).alias("_sst"),
                            F.count(F.lit(1)).alias("n"))
                       .select("fold", (F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_sst"))).alias("r2"),
                               (F.col("_sse") / F.col("n")).alias("mse"), "n"))

@@ -144,3 +144,12 @@ def map_features(shapes: DataFrame, counties: DataFrame) -> DataFrame:
     return (shapes.join(counties.select(F.col("fips").alias("id")), "id", "left_semi")
                   .select("id", F.col("properties.name").alias("name"),
                           F.when(F.col("geometry").isNull(), None).otherwise(F.size(ring)).cast("int").alias("n_points")))
+
+
+def map_layer(slice_: DataFrame, features: DataFrame, low: float | None, high: float | None) -> DataFrame:
+    """Values of a slice with the outline of their county and their place between ``low`` (0) and ``high`` (1)."""
+    place = (F.col("value") - F.lit(low)) / F.lit((high or 0.0) - (low or 0.0))
+    shade = F.greatest(F.lit(0.0), F.least(F.lit(1.0), place)) if low != high else F.lit(None).cast("double")
+    return (slice_.join(features.withColumnRenamed("id", "fips"), "fips")
+            .select(F.col("fips").alias("id"), F.col("properties.name").alias("name"), "value", shade.alias("shade"),
+                    "geometry.coordinates"))

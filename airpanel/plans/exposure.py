@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airpanel.operators import annual, ingest
+from airpanel.functions.text import source_group, source_year
+from airpanel.operators import annual, ingest, nearest
+from airpanel.operators.views import POLLUTANTS
 from airpanel.plans.store import built, stored
 from airpanel.session import HOME_STATE
 from airpanel.sources import sinks
-from airpanel.sources.tables import read_table
+from airpanel.sources.csv_files import read_csv, write_csv
+from airpanel.sources.paths import find_files, last_parts
+from airpanel.sources.tables import DAILY_READING, read_table
 
 READINGS_SCHEMA = T.StructType([
     T.StructField("state_code", T.StringType()), T.StructField("county_code", T.StringType()),
@@ -100,6 +104,47 @@ def particle_stats_table(spark: SparkSession, data_dir: str, state: str = HOME_S
     return stored(spark, data_dir, f"particle_stats_{state}", PARTICLE_STATS_SCHEMA, annual.PARTICLE_COLUMNS, write, again)
 
 
+def both_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw readings of the first delivery and of the supplement, with the columns that both have."""
+    first, later = (read_table(spark, data_dir, name) for name in ("daily_reading", "reading_supplement"))
+    return first.select(*later.columns).unionByName(later)
+
+
+def all_particle_stats_table(spark: SparkSession, data_dir: str, state: str = HOME_STATE) -> DataFrame:
+    """The stored yearly particle statistics of one state over the readings of both deliveries."""
+    def write(folder: str) -> None:
+        readings = sinks.staged(ingest.ingest_readings(both_deliveries(spark, data_dir))[0].where(F.col("state_name") == state))
+        sinks.write_partitioned(annual.particle_stats(readings, state), f"{folder}/table", ["year"])
+
+    return stored(spark, data_dir, f"all_particle_stats_{state}", PARTICLE_STATS_SCHEMA, annual.PARTICLE_COLUMNS, write)
+
+
+def published_readings(spark: SparkSession, folder: str, years: list[int] | None = None,
+                       groups: list[str] | None = None) -> DataFrame:
+    """Raw readings from the published CSV files below ``folder``, told apart by folder and file name.
+
+    With ``years`` or ``groups`` only the files that carry these in their names are opened.
+    """
+    files = find_files(spark, folder, "*.csv").withColumn("name", last_parts(F.col("path")))
+    if years is not None:
+        files = files.where(source_year(F.col("name")).isin(years))
+    if groups is not None:
+        files = files.where(source_group(F.col("name")).isin(groups))
+    columns = T.StructType([f for f in DAILY_READING if f.name != "source_file"])
+    rows = read_csv(spark, sorted(r["path"] for r in files.select("path").collect()), columns)
+    return rows.withColumn("source_file", last_parts(F.col("file"))).drop("file")
+
+
+def csv_yearly_stats(spark: SparkSession, folder: str, out: str, state: str = HOME_STATE,
+                     years: list[int] | None = None, groups: list[str] | None = None) -> DataFrame:
+    """Yearly county statistics from the published CSV files, exported as CSV to ``out`` and read from there."""
+    readings, _ = ingest.ingest_readings(published_readings(spark, folder, years, groups))
+    stats = annual.particle_stats(sinks.staged(readings.where(F.col("state_name") == state)), state)
+    write_csv(stats, out)
+    schema = T.StructType([PARTICLE_STATS_SCHEMA[c] for c in annual.PARTICLE_COLUMNS])
+    return read_csv(spark, [out], schema).drop("file")
+
+
 def approx_particle_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Particle statistics of every state with quantile sketches; days are counted exactly."""
     return annual.approx_particle_stats(readings_table(spark, data_dir))
@@ -169,6 +214,13 @@ def skipped_annual_files(spark: SparkSession, data_dir: str) -> DataFrame:
                .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def exposure_all_counties(spark: SparkSession, data_dir: str, state: str = HOME_STATE) -> DataFrame:
+    """Yearly ozone, NO and NO2 level of every county of one state, the nearest monitored county's where it has none."""
+    levels = nearest.county_levels(readings_table(spark, data_dir), list(POLLUTANTS))
+    return nearest.borrowed_levels(sinks.staged(levels), read_table(spark, data_dir, "county_ref").where(F.col("state_name") == state),
+                                   nearest.centres(read_table(spark, data_dir, "county_shapes")))
+
+
 def aqi_day_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county-year: days and good days from the daily AQI rows against the yearly summaries."""
     daily = ingest.ingest_aqi(read_table(spark, data_dir, "daily_aqi"))
@@ -303,10 +355,45 @@ WITH f AS (
 d AS (SELECT source_file, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM daily_reading) GROUP BY source_file),
 k AS (SELECT source_file, count(*) AS keys
       FROM (SELECT DISTINCT state_code, county_code, site_num, parameter_code, poc, date_local, source_file
-            FROM daily_reading) GROUP BY source_file)
-SELECT f.source_file, f.rows, f.rows - d.distinct_rows AS exact_repeats, d.distinct_rows - k.keys AS superseded,
+            FROM daily_reading
+            WHERE regexp_matches(source_file, 'daily_(.+)_') AND regexp_matches(source_file, '[0-9]{4}\.csv')
+              AND COLUMNS(['state_code', 'county_code', 'site_num', 'parameter_code', 'poc', 'date_local', 'source_file']) IS NOT NULL)
+      GROUP BY source_file)
+SELECT f.source_file, f.rows, f.rows - d.distinct_rows AS exact_repeats, d.distinct_rows - coalesce(k.keys, 0) AS superseded,
        f.null_means, f.nan_means, f.negative_means, f.late_rows
-FROM f JOIN d USING (source_file) JOIN k USING (source_file)
+FROM f JOIN d USING (source_file) LEFT JOIN k USING (source_file)
+"""
+
+SKIPPED_ANNUAL_FILES_SQL = """
+SELECT source_file, count(*) AS rows FROM annual_aqi
+WHERE NOT regexp_matches(source_file, '20[0-9]{2}') GROUP BY source_file
+"""
+
+EXPOSURE_ALL_COUNTIES_SQL = f"""
+WITH {READINGS_CTE},
+levels AS (
+  SELECT state_code || county_code AS fips, year, parameter_name AS pollutant, avg(arithmetic_mean) AS value
+  FROM readings WHERE parameter_name IN ('Ozone', 'Nitric oxide (NO)', 'Nitrogen dioxide (NO2)')
+  GROUP BY ALL HAVING avg(arithmetic_mean) IS NOT NULL),
+rings AS (SELECT id, geometry.coordinates[1] AS ring FROM county_shapes WHERE len(geometry.coordinates[1]) > 0),
+opened AS (SELECT id, CASE WHEN len(ring) > 1 AND ring[1] = ring[-1] THEN ring[:-2] ELSE ring END AS ring FROM rings),
+centres AS (SELECT id AS fips, radians(list_avg(list_transform(ring, lambda p: p[1]))) AS lon,
+                   radians(list_avg(list_transform(ring, lambda p: p[2]))) AS lat FROM opened),
+wanted AS (
+  SELECT c.fips, c.county_name AS county, w.year, w.pollutant
+  FROM county_ref c CROSS JOIN (SELECT DISTINCT year, pollutant FROM levels) w WHERE c.state_name = 'Aurelia'),
+own AS (SELECT fips, county, year, pollutant, value, fips AS donor_fips, 0.0::DOUBLE AS distance_km
+        FROM wanted JOIN levels USING (fips, year, pollutant)),
+pairs AS (
+  SELECT w.*, l.value, l.fips AS donor_fips,
+         2 * 6371 * asin(least(1, sqrt(sin((d.lat - c.lat) / 2) ** 2
+                                       + cos(c.lat) * cos(d.lat) * sin((d.lon - c.lon) / 2) ** 2))) AS distance_km
+  FROM wanted w ANTI JOIN own USING (fips, year, pollutant) JOIN centres c USING (fips)
+  JOIN levels l ON l.year = w.year AND l.pollutant = w.pollutant JOIN centres d ON d.fips = l.fips)
+SELECT fips, county, year, pollutant, value, donor_fips, distance_km FROM own
+UNION ALL
+SELECT fips, county, year, pollutant, value, donor_fips, distance_km FROM pairs
+QUALIFY row_number() OVER (PARTITION BY fips, year, pollutant ORDER BY distance_km, donor_fips) = 1
 """
 
 AQI_DAY_RECONCILIATION_SQL = f"""WITH d AS ({INGEST_DAILY_AQI_SQL}),

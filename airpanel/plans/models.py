@@ -7,17 +7,22 @@ aggregates (see ``operators.regression``); only the k x k systems are solved on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airpanel.functions.text import normalize_county
+from airpanel.operators import health
 from airpanel.operators import panel as P
 from airpanel.operators import regression as R
+from airpanel.plans import exposure
 from airpanel.plans import health as health_plans
 from airpanel.plans import panel as panel_plans
 from airpanel.plans.store import built, stored
 from airpanel.session import HOME_STATE
 from airpanel.sources import sinks
+from airpanel.sources.csv_files import column_names, read_csv, write_csv
+from airpanel.sources.paths import exists
 from airpanel.sources.tables import read_table
 
 FOLDS, FOLD_SEED, SPLIT_SEED = 20, 411, 42
@@ -128,13 +133,17 @@ FORECAST_SCHEMA = T.StructType([
 FORECAST_COLUMNS = [f.name for f in FORECAST_SCHEMA.fields]
 
 
-def forecast_frame(spark: SparkSession, data_dir: str, from_year: int = panel_plans.FROM_YEAR) -> DataFrame:
-    history = panel_plans.exposure_outcome_panel(spark, data_dir).where(F.col("year") < from_year)
+def forecast(wide: DataFrame, ed_clean: DataFrame, from_year: int = panel_plans.FROM_YEAR) -> DataFrame:
+    """Predicted ED rate per county and age from the latest pollutant levels since ``from_year``.
+
+    ``wide`` has the yearly levels of every county; the regression is fitted on the years before.
+    """
+    history = P.exposure_outcome(wide, ed_clean).where(F.col("year") < from_year)
     baseline = P.county_baseline(history, from_year)
     train = P.impute_group_mean(P.demean_by(history, ["county"], [*P.POLLUTANT_COLUMNS, "rate"]))
     model, _ = _fit_interaction(train)
-    features = panel_plans.forecast_features(spark, data_dir, from_year)
-    scored = features.withColumn("is_child", (F.col("age") == "child").cast("int"))
+    latest = P.latest_features(P.hist_demean(wide.where(F.col("year") >= from_year), history))
+    scored = P.for_both_ages(latest).withColumn("is_child", P.is_child())
     if model.n == 0:
         predicted = F.lit(None).cast("double")
     else:
@@ -144,6 +153,91 @@ def forecast_frame(spark: SparkSession, data_dir: str, from_year: int = panel_pl
                           (predicted + F.col("baseline_mean")).alias("risk_score"), "reference_year"))
 
 
+def all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly county levels of ozone, NO and NO2 over the readings of both deliveries."""
+    return P.pollutant_wide(exposure.all_particle_stats_table(spark, data_dir))
+
+
+def kfold_fold_scores(spark: SparkSession, data_dir: str, seed: int = FOLD_SEED) -> DataFrame:
+    """Score of every fold of the cross-validated regression over both deliveries, with mean and spread."""
+    panel = P.exposure_outcome(all_levels(spark, data_dir), health_plans.ed_clean_frame(spark, data_dir))
+    train = sinks.staged(P.impute_group_mean(P.demean_by(panel, ["county"], [*P.POLLUTANT_COLUMNS, "rate"])))
+    fold = R.fold_of(["year", "county", "age"], seed, FOLDS)
+    _, scores = R.cross_validate(spark, train, interaction_terms(), F.col("rate"), fold, FOLDS)
+    folds = Window.partitionBy(F.lit(0))  # twenty rows at most
+    return scores.select("fold", "n", "r2", "mse", *[f(c).over(folds).alias(f"{name}_{c}") for c in ("r2", "mse")
+                                                    for name, f in (("mean", F.avg), ("std", F.stddev_pop))])
+
+
+def backtest(panel: DataFrame) -> DataFrame:
+    """Predictions for every year of ``panel`` from the rows of earlier years only, next to the actual rates.
+
+    Each row is put into the history of every later year. All histories are then demeaned, filled and
+    summed up at once, and a small system is solved for each year. A year whose history doesn't determine
+    the regression gives no rows, nor does a county that lacks one of the pollutants in it.
+    """
+    spark, line = panel.sparkSession, ["target", "county"]
+    panel = sinks.staged(panel)
+    years = sorted(r["year"] for r in panel.select("year").distinct().collect())
+    known = P.histories(panel, years)
+    train = P.impute_group_mean(P.demean_by(known, line, [*P.POLLUTANT_COLUMNS, "rate"]), ["target"])
+    terms = interaction_terms()
+    coefs = [(year, n, coef) for year, (coef, n) in R.fits_by(train, "target", terms, F.col("rate")).items()]
+    fits = spark.createDataFrame(coefs, "year int, train_rows bigint, coef array<double>")
+    usual = (known.groupBy(F.col("target").alias("year"), "county")
+             .agg(F.avg("rate").alias("baseline"), *[F.avg(c).alias(f"usual_{c}") for c in P.POLLUTANT_COLUMNS]))
+    rows = panel.join(F.broadcast(fits), "year").join(usual, ["year", "county"]).select(
+        "year", "county", "age", "rate", "train_rows", "baseline", "coef", P.is_child().alias("is_child"),
+        *[(F.col(c) - F.col(f"usual_{c}")).alias(c) for c in P.POLLUTANT_COLUMNS])
+    predicted = sum((F.col("coef")[i] * term for i, term in enumerate(terms.values())), F.col("baseline"))
+    return (rows.dropna(subset=P.POLLUTANT_COLUMNS)
+            .select("year", "county", "age", F.col("rate").alias("actual"), predicted.alias("predicted"), "train_rows"))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast tested on past years: each year's ED rates predicted from the years before it."""
+    return backtest(P.exposure_outcome(all_levels(spark, data_dir), health_plans.ed_clean_frame(spark, data_dir)))
+
+
+def forecast_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast(panel_plans.pollutant_wide(spark, data_dir), health_plans.ed_clean_frame(spark, data_dir))
+
+
+PREDICTION_COLUMNS = ["county", "fips", "age_group", "risk_score"]
+PREDICTION_SCHEMA = T.StructType([T.StructField(c, T.DoubleType() if c == "risk_score" else T.StringType())
+                                  for c in PREDICTION_COLUMNS])
+
+
+def export_predictions(spark: SparkSession, data_dir: str, path: str) -> None:
+    """The forecast over the readings of both deliveries as CSV files in a new folder ``path``."""
+    scores = forecast(all_levels(spark, data_dir), health_plans.ed_clean_frame(spark, data_dir))
+    write_csv(scores.select("county", "age_group", "risk_score"), path)
+
+
+def load_predictions(spark: SparkSession, path: str, county_ref: DataFrame, state: str = HOME_STATE) -> DataFrame:
+    """Predictions for the dashboard from a CSV file or folder, with FIPS codes.
+
+    County and fips are taken as they stand if the file has fips. Otherwise the county's spelling is
+    normalised and its code looked up among those of ``state``. With nothing at ``path`` there are no rows; a file
+    that can't be read or lacks a column is an error.
+    """
+    if not exists(spark, path):
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
+    rows = read_csv(spark, [path], PREDICTION_SCHEMA, optional=["fips"]).drop("file")
+    if "fips" not in column_names(spark, path):
+        named = rows.drop("fips").withColumn("county", normalize_county(F.col("county")))
+        rows = health.attach_fips(named, county_ref, state, "county")
+    return rows.select(*PREDICTION_COLUMNS)
+
+
+def publish_predictions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The predictions at ``path`` as the dashboard loads them; by default the forecast, exported first."""
+    if path is None:
+        folder = built(spark, data_dir, "predictions_csv", lambda new: export_predictions(spark, data_dir, f"{new}/csv"), again=True)
+        path = f"{folder}/csv"
+    return load_predictions(spark, path, read_table(spark, data_dir, "county_ref"))
+
+
 def risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted ED rate per county and age from the latest pollutant levels; written as the
     predictions table."""
