@@ -34,8 +34,8 @@ def particle_stats(readings: DataFrame, state: str = "Aurelia") -> DataFrame:
     Two branches, each a chain of aggregates that combine map-side before their shuffle:
       values:  (group, value) counts -> mean, variance (two-pass, from the counted values), min,
                max and exact quantiles from sorted slices (see ``exact_quantiles``);
-      labels:  distinct days recorded and the smallest (day, site, instrument, parameter, file)
-               row of the group, in one aggregate.
+      labels:  distinct days recorded and the first day, then the smallest (day, site, instrument,
+               parameter, file) row among those of the first day only.
     """
     base = (readings.where(F.col("state_name") == state)
                     .select("year", "grp", F.col("county_name").alias("county"), *FIRST_ROW_ORDER,
@@ -43,12 +43,13 @@ def particle_stats(readings: DataFrame, state: str = "Aurelia") -> DataFrame:
                             F.col("arithmetic_mean").alias("x")))
     g = PARTICLE_GROUP
     values = value_summary(base, g, "x")
+    days = (base.groupBy(*g).agg(F.count_distinct("date_local").alias("days_recorded"), F.min("date_local").alias("date_local"))
+                .select(*[F.col(k).alias(f"_{k}") for k in g], "days_recorded", F.col("date_local").alias("_first")))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in g] + [F.col("date_local").eqNullSafe(F.col("_first"))]
     first = F.min(F.struct(*FIRST_ROW_ORDER, F.col("city_name").alias("city"),
                            F.col("parameter_name").alias("particle"),
                            F.col("units_of_measure").alias("measurement")))
-    # Distinct days and the first row's labels come from one pass: the distinct count is planned
-    # as a (group, day) pre-aggregate beside the partial min, both combining map-side.
-    labels = (base.groupBy(*g).agg(F.count_distinct("date_local").alias("days_recorded"), first.alias("_l"))
+    labels = (base.join(days, same).groupBy(*g, "days_recorded").agg(first.alias("_l"))
                   .select(*g, "days_recorded", "_l.city", "_l.particle", "_l.measurement"))
     return labels.join(values, g, "left").select(*PARTICLE_COLUMNS)
 

@@ -91,10 +91,15 @@ def ols_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "term string, coef double, r2 double, n bigint")
 
 
+def is_test(seed: int = SPLIT_SEED) -> Column:
+    """Whether a row of the tree models is held out, from a hash of its key."""
+    return R.hash_fraction(["year", "county", "age"], seed) < 0.2
+
+
 def split_80_20(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
-    """Stable 80/20 train/test assignment of the tree-model rows from a hash of their key."""
+    """Stable 80/20 train/test assignment of the tree-model rows."""
     rows = panel_plans.impute_global_mean(spark, data_dir)
-    return rows.select("year", "county", "age", (R.hash_fraction(["year", "county", "age"], seed) < 0.2).alias("is_test"))
+    return rows.select("year", "county", "age", is_test(seed).alias("is_test"))
 
 
 def ols_by_age(spark: SparkSession, data_dir: str) -> DataFrame:

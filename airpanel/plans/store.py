@@ -2,7 +2,7 @@
 
 Every build goes to a folder of its own, so results handed out earlier stay readable and two
 applications never write to the same place. A build is found again, by later jobs and by later
-applications, as long as the files of the input folder keep their names, sizes and times. Old
+applications, as long as the files of the air and health tables keep their names, sizes and times. Old
 builds lie under ``airpanel/`` in the folder of ``spark.checkpoint.dir``; they may be deleted when
 nothing reads them any more.
 """
@@ -19,13 +19,16 @@ from pyspark.sql import types as T
 from airpanel import __version__
 from airpanel.session import table_path
 from airpanel.sources import sinks
+from airpanel.sources.paths import file_system, find_files
+from airpanel.sources.tables import SCHEMAS
 
 FINISHED = "_FINISHED"
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> str:
-    """A hash of the names, sizes and times of all files in ``data_dir``; no file is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+    """A hash of the names, sizes and times of the input tables' files in ``data_dir``; no file is opened."""
+    table = F.regexp_extract("path", r"/([^/]+)\.parquet(/|$)", 1)
+    files = find_files(spark, data_dir).where(table.isin(*SCHEMAS))
     state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{__version__}-{state[0]}-{(state[1] or 0) & (2 ** 64 - 1):016x}"
 
@@ -36,14 +39,13 @@ def built(spark: SparkSession, data_dir: str, name: str, write: Callable[[str],
     With ``again`` a new one is made in any case.
     """
     builds = f"{table_path(spark, data_dir, name)}/{_inputs(spark, data_dir)}"
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    files = path(builds).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    finished = [] if again else list(files.globStatus(path(f"{builds}/*/{FINISHED}")) or [])
+    files, pattern = file_system(spark, f"{builds}/*/{FINISHED}")
+    finished = [] if again else list(files.globStatus(pattern) or [])
     if finished:
         return max(finished, key=lambda f: f.getModificationTime()).getPath().getParent().toString()
     folder = f"{builds}/{uuid.uuid4().hex}"
     write(folder)
-    files.create(path(f"{folder}/{FINISHED}")).close()
+    files.create(file_system(spark, f"{folder}/{FINISHED}")[1]).close()
     return folder
 
 

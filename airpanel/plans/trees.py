@@ -18,6 +18,7 @@ from airpanel.operators import trees as TR
 from airpanel.plans import models as model_plans
 from airpanel.plans import panel as panel_plans
 from airpanel.plans.store import built
+from airpanel.sources import sinks
 
 # Boosting settings: (trees, learning rate, maximum depth).
 PER_AGE = (200, 0.05, 4)
@@ -26,9 +27,9 @@ UNIFIED_FEATURES = [*P.POLLUTANT_COLUMNS, "age_code"]
 KEYS = ["year", "county", "age"]
 
 
-def _with_split(rows: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    split = model_plans.split_80_20(spark, data_dir)
-    return rows.join(split, KEYS).cache()
+def _with_split(rows: DataFrame) -> DataFrame:
+    """``rows``, stored, with the share they belong to; the same rows are held out as by ``split_80_20``."""
+    return sinks.staged(rows.withColumn("is_test", model_plans.is_test()))
 
 
 def _per_age(spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -60,39 +61,36 @@ def _per_age(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 def gbt_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per age group: held-out R², RMSE and row counts of boosted trees on raw pollutant levels."""
-    return _per_age(spark, _with_split(panel_plans.impute_global_mean(spark, data_dir), spark, data_dir))
+    return _per_age(spark, _with_split(panel_plans.impute_global_mean(spark, data_dir)))
 
 
 def gbt_demeaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``gbt_by_age`` with pollutants demeaned within county (the rate is not demeaned)."""
-    return _per_age(spark, _with_split(panel_plans.impute_demean(spark, data_dir), spark, data_dir))
+    return _per_age(spark, _with_split(panel_plans.impute_demean(spark, data_dir)))
 
 
-def _unified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with_split(panel_plans.impute_demean(spark, data_dir), spark, data_dir)
-
-
-def _fit_unified(spark: SparkSession, data_dir: str) -> tuple[GBTRegressionModel, str]:
-    """The unified model and its folder: fitted and saved once for these inputs, then loaded.
+def _fit_unified(spark: SparkSession, data_dir: str, again: bool = False) -> tuple[DataFrame, str]:
+    """The rows of the unified model and its folder: fitted and saved for these inputs and settings, then reused.
 
     Its held-out predictions lie beside it.
     """
+    trees, step, depth = UNIFIED
+
     def write(folder: str) -> None:
-        trees, step, depth = UNIFIED
-        rows = _unified_rows(spark, data_dir)
+        panel_plans.impute_demean(spark, data_dir).withColumn("is_test", model_plans.is_test()).write.parquet(f"{folder}/rows")
+        rows = spark.read.parquet(f"{folder}/rows")
         model = TR.fit_gbt(rows.where(~F.col("is_test")), UNIFIED_FEATURES, "rate", trees, step, depth)
         model.save(f"{folder}/model")
         scored = model.transform(TR.assemble(rows.where(F.col("is_test")), UNIFIED_FEATURES))
         scored.select(*KEYS, "rate", "prediction").write.parquet(f"{folder}/predictions")
 
-    folder = built(spark, data_dir, "gbt_unified", write)
-    return GBTRegressionModel.load(f"{folder}/model"), folder
+    folder = built(spark, data_dir, f"gbt_unified_{trees}_{step}_{depth}", write, again)
+    return spark.read.parquet(f"{folder}/rows"), folder
 
 
 def gbt_unified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One model for both ages (age code as a feature): held-out R², RMSE and row counts."""
-    _, folder = _fit_unified(spark, data_dir)
-    rows = _unified_rows(spark, data_dir)
+    """One model for both ages (age code as a feature), fitted anew: held-out R², RMSE and row counts."""
+    rows, folder = _fit_unified(spark, data_dir, again=True)
     n_train = rows.where(~F.col("is_test")).count()
     predicted = spark.read.parquet(f"{folder}/predictions")
     return (TR.held_out_scores(predicted, "rate")
@@ -108,15 +106,15 @@ def gbt_unified_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gbt_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain share and rank of each feature of the unified model."""
-    model, _ = _fit_unified(spark, data_dir)
-    return spark.createDataFrame(TR.importance_rows(model, UNIFIED_FEATURES),
+    _, folder = _fit_unified(spark, data_dir)
+    return spark.createDataFrame(TR.importance_rows(GBTRegressionModel.load(f"{folder}/model"), UNIFIED_FEATURES),
                                  "feature string, importance double, rank int")
 
 
 def shapley(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interventional Shapley values of the unified model for every held-out row and feature."""
-    model, folder = _fit_unified(spark, data_dir)
-    rows = _unified_rows(spark, data_dir)
-    boxes = TR.leaf_boxes(spark, f"{folder}/model", model.treeWeights, len(UNIFIED_FEATURES))
+    rows, folder = _fit_unified(spark, data_dir)
+    weights = GBTRegressionModel.load(f"{folder}/model").treeWeights
+    boxes = TR.leaf_boxes(spark, f"{folder}/model", weights, len(UNIFIED_FEATURES))
     shares = TR.subset_shares(rows.where(~F.col("is_test")), UNIFIED_FEATURES, boxes)
     return TR.shapley(rows.where(F.col("is_test")), KEYS, UNIFIED_FEATURES, boxes, shares)

@@ -15,7 +15,7 @@ def test_results_outlive_later_runs(spark, small_dir):
 
 def test_builds_follow_their_inputs(spark, tmp_path):
     data, made = tmp_path / "tables", []
-    spark.range(3).write.parquet(str(data / "a.parquet"))
+    spark.range(3).write.parquet(str(data / "daily_aqi.parquet"))
 
     def write(folder: str) -> None:
         made.append(folder)
@@ -23,7 +23,9 @@ def test_builds_follow_their_inputs(spark, tmp_path):
 
     first = built(spark, str(data), "numbers", write)
     assert built(spark, str(data), "numbers", write) == first and len(made) == 1
-    spark.range(4).write.parquet(str(data / "b.parquet"))
+    spark.range(4).write.parquet(str(data / "documents.parquet"))
+    assert built(spark, str(data), "numbers", write) == first  # no table of these jobs
+    spark.range(4).write.parquet(str(data / "ed_visits.parquet"))
     assert built(spark, str(data), "numbers", write) != first and len(made) == 2
     built(spark, str(data), "numbers", write, again=True)
     assert len(made) == 3
@@ -31,7 +33,7 @@ def test_builds_follow_their_inputs(spark, tmp_path):
 
 def test_unfinished_builds_are_not_used(spark, tmp_path):
     data = tmp_path / "tables"
-    spark.range(3).write.parquet(str(data / "a.parquet"))
+    spark.range(3).write.parquet(str(data / "daily_aqi.parquet"))
 
     def stopped(folder: str) -> None:
         spark.range(1).write.parquet(f"{folder}/table")
