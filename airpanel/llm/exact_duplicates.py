@@ -1,8 +1,8 @@
 """Exact duplicates of whole texts, found by composable polynomial fingerprints and confirmed by comparison.
 
 A text is hashed in chunks. The fingerprint of two joined parts follows from the parts' own
-fingerprints and the length of the second one, so chunks are hashed independently, wherever
-they lie, and a huge text never has to be seen in one piece.
+fingerprints and the length of the second one. The chunks of one text are hashed one after the other in
+the task that holds it; texts are spread over all tasks.
 """
 
 from __future__ import annotations

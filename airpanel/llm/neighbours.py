@@ -2,7 +2,7 @@
 
 Equal vectors are indexed once, with the smallest ids that carry them. The distinct vectors are dealt
 into shards; each shard builds a hierarchical graph, stored as flat arrays of neighbours. Queries
-visit every shard in blocks, and the nearest of all shards are merged.
+pass every shard in blocks, and the nearest of all shards are merged.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from airpanel.llm import tables
 
 SHARD_ROWS = 8192
 QUERY_BLOCK = 1024
+BLOCKS_PER_TASK = 64
 LINKS = 16
 BUILD_WIDTH = 64
 SEARCH_WIDTH = 96
@@ -143,20 +144,22 @@ def _index(shards: DataFrame) -> DataFrame:
 
 
 def _search(visits: DataFrame, k: int) -> DataFrame:
-    """The k nearest of one shard for each query of a block, with cosines in double precision."""
+    """The k nearest of each shard for the query blocks that follow it, with cosines in double precision."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for shard in batch.itertuples():
-                vectors = np.frombuffer(shard.vectors).reshape(shard.rows, -1)
-                links = [np.frombuffer(level, np.int32).reshape(shard.rows, -1) for level in shard.links]
-                graph, norms = Graph(_unit(vectors), links, shard.entry), np.sqrt((vectors * vectors).sum(axis=1))
-                queries, out = np.stack(shard.queries).astype(np.float64), []
-                for own, query, unit in zip(shard.query_ids, queries, _unit(queries)):
-                    rows = [row for _, row in graph.search(unit, max(SEARCH_WIDTH, 2 * k))[:4 * k]]
-                    scores = (vectors[rows] * query).sum(axis=1) / (norms[rows] * math.sqrt((query * query).sum()))
-                    found = [(-s, i) for s, row in zip(scores.tolist(), rows) for i in shard.ids[row] if i != own]
-                    out += [(own, i, -s) for s, i in heapq.nsmallest(k, found)]
-                yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+        for row in (row for batch in batches for row in batch.itertuples()):
+            if row.vectors is not None:
+                # pandas makes whole numbers floats in columns with gaps.
+                vectors, ids = np.frombuffer(row.vectors).reshape(int(row.rows), -1), row.ids
+                links = [np.frombuffer(level, np.int32).reshape(int(row.rows), -1) for level in row.links]
+                graph, norms = Graph(_unit(vectors), links, int(row.entry)), np.sqrt((vectors * vectors).sum(axis=1))
+                continue
+            queries, out = np.stack(row.queries).astype(np.float64), []
+            for own, query, unit in zip(row.query_ids, queries, _unit(queries)):
+                rows = [at for _, at in graph.search(unit, max(SEARCH_WIDTH, 2 * k))[:4 * k]]
+                scores = (vectors[rows] * query).sum(axis=1) / (norms[rows] * math.sqrt((query * query).sum()))
+                found = [(-s, i) for s, at in zip(scores.tolist(), rows) for i in ids[at] if i != own]
+                out += [(own, i, -s) for s, i in heapq.nsmallest(k, found)]
+            yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     return visits.mapInPandas(run, "query_id long, vec_id long, score double")
 
@@ -168,7 +171,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     Nearness is the cosine; ties go to the smaller id, and a query never finds its own id. Vectors that
     are null, empty, zero or hold null or non-finite components take no part, nor do rows without an
     id; rows with the same id and vector count once. Vectors of another length than a query's are not
-    compared with it. With fewer than k candidates all are returned.
+    compared with it. With fewer than k candidates all are returned. A query's id names it, so
+    ``queries`` should have each id once: the neighbours of two vectors under one id are ranked together.
     """
     def usable(df: DataFrame) -> DataFrame:
         v = F.col(vector_col).cast("array<double>")
@@ -187,11 +191,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
         "shard", F.pmod(F.xxhash64("first"), F.lit(shards)).cast("int")).withColumn("width", F.size("vector"))))
     asked = usable(queries).distinct()
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    visits = (asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.size("vector").alias("width"))
-              .agg(F.collect_list(F.struct("id", "vector")).alias("q"))
-              .select("width", F.col("q.id").alias("query_ids"), F.col("q.vector").alias("queries"),
-                      F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-              .join(index, ["shard", "width"]))
+    turns = -(-blocks // BLOCKS_PER_TASK)
+    # A shard is sent out once for BLOCKS_PER_TASK blocks, which pass it one after the other.
+    shard = index.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
+    passing = (asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.size("vector").alias("width"))
+               .agg(F.collect_list(F.struct("id", "vector")).alias("q"))
+               .select("width", F.pmod("block", F.lit(turns)).cast("int").alias("turn"), F.col("q.id").alias("query_ids"),
+                       F.col("q.vector").alias("queries"))
+               .join(index.select("shard", "width"), "width"))
+    line = ["shard", "width", "turn"]
+    visits = (shard.unionByName(passing, allowMissingColumns=True).repartition(min(shards * turns, 100_000), *line)
+              .sortWithinPartitions(*line, F.col("vectors").isNull()))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (_search(visits, k).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

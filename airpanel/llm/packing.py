@@ -2,13 +2,15 @@
 
 Documents are cut into pieces that fit a sequence. Pieces are dealt into shards of a few thousand,
 and for each shard several islands evolve packings: crossover puts whole well-filled sequences of one
-parent into the other, drops the sequences that hold the same pieces, and fits the displaced pieces
-where they leave the least room. Between epochs every island receives the elite of its neighbour.
+parent into the other, drops the sequences that hold the same pieces, lets the displaced pieces take the
+place of shorter ones, and fits what is then displaced where it leaves the least room. Between epochs every
+island receives the elite of its neighbour.
 """
 
 from __future__ import annotations
 
 import random
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -84,6 +86,26 @@ class _Room:
             sequence.append(item)
             self.add(sequence, free - need)
 
+    def exchange(self, items: list[int], lengths: list[int]) -> list[int]:
+        """Put longer ones of ``items`` in the place of shorter pieces that leave room beside them.
+
+        Returns the items that are then without a sequence: as many as before, but shorter and so easier to fit.
+        """
+        loose = sorted((lengths[i], i) for i in items)
+        for free in range(1, self.size):
+            sequences, self.levels[free] = self.levels[free], []
+            self.mask &= ~(1 << free)
+            for sequence in sequences:
+                left = free
+                for place, item in enumerate(sequence):
+                    at = bisect_left(loose, (lengths[item] + left + 1,)) - 1
+                    if at >= 0 and loose[at][0] > lengths[item]:
+                        length, sequence[place] = loose.pop(at)
+                        insort(loose, (lengths[item], item))
+                        left -= length - lengths[item]
+                self.add(sequence, left)
+        return [item for _, item in loose]
+
     def all(self) -> list[list[int]]:
         return [s for level in self.levels for s in level]
 
@@ -112,7 +134,7 @@ def cross(one: list[list[int]], other: list[list[int]], lengths: list[int], size
             displaced += [i for i in s if i not in given]
     for s in gift:
         room.add(list(s), size - sum(map(lengths.__getitem__, s)))
-    room.fit(displaced, lengths)
+    room.fit(room.exchange(displaced, lengths), lengths)
     return room.all()
 
 

@@ -2,7 +2,7 @@
 
 Spans are code points, end exclusive. The patterns' spans always stay. The tagger (a character-level
 bidirectional LSTM with CRF transitions) adds spans that no pattern describes, such as a phone number
-without a country code or an address with its sign spelled out.
+without a country code or an address with its sign in brackets.
 """
 
 from __future__ import annotations
@@ -131,12 +131,12 @@ def added(text: str, tags: np.ndarray, base: list[Span]) -> list[Span]:
 def train(texts: DataFrame, text_col: str = "text", rows: int = 500) -> tagger.Params:
     """A tagger from the patterns' spans and invented values in windows of at most ``rows`` texts.
 
-    The texts are chosen by a hash; of each, a few windows of a kilobyte at hashed places are used.
+    The texts are chosen by a hash; of each, a kilobyte at a hashed place is used.
     """
     length = F.greatest(F.length(text_col) - 1000, F.lit(1))
     spot = F.pmod(F.xxhash64(text_col, F.lit(2)), length).cast("int") + 1
-    sample = (texts.where(F.length(text_col) > 0).select(F.substring(text_col, spot, F.lit(1000)).alias("t"),
-                                                         F.xxhash64(text_col).alias("h")).orderBy("h", "t").limit(rows))
+    sample = (tables.hashed_sample(texts.select(text_col), text_col, rows).where(F.length(text_col) > 0)
+              .select(F.substring(text_col, spot, F.lit(1000)).alias("t")).orderBy("t"))
     return tagger.fit(*examples([r.t for r in tables.stored(sample).collect()]), len(KINDS) + 1)
 
 

@@ -32,3 +32,15 @@ def stored(df: DataFrame) -> DataFrame:
 def fold(id_col: str, folds: int) -> Column:
     """The fold of a row, from the CRC-32 of its id as text; rows without an id are in fold 0."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def hashed_sample(df: DataFrame, by: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df`` at most, those with the smallest hash of the column ``by``; equal values count once.
+
+    Only rows under a hash that leaves a few times as many are compared with each other, so no task gets a
+    share of every partition.
+    """
+    share = min(1.0, 4 * rows / max(1, df.count()))
+    last = int(-2 ** 63 + share * (2 ** 64 - 1))
+    hashed = df.withColumn("hash_of_row", F.xxhash64(by)).where(F.col("hash_of_row") <= min(last, 2 ** 63 - 1))
+    return hashed.dropDuplicates(["hash_of_row"]).orderBy("hash_of_row").limit(rows).drop("hash_of_row")

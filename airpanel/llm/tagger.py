@@ -118,28 +118,42 @@ def tag_scores(codes: np.ndarray, p: Params, keep: dict | None = None) -> np.nda
     return scores
 
 
-def _settled(scores: np.ndarray, tie: np.ndarray) -> np.ndarray:
-    """The columns whose best sequence is surely tag 0 throughout.
+def _undecided(scores: np.ndarray, tie: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Windows in which another tag than 0 may win, and those beside them in the same text.
 
-    Leaving tag 0 for m steps gains at most the transitions in and out and m - 1 within; where each
-    step loses more than that, no other sequence can win.
+    Leaving tag 0 for m steps gains at most the transitions in and out and m - 1 within. Where every step
+    loses more than that, tag 0 wins throughout. A run that comes from beyond the next window must cross all
+    of that one, so what it gains at its ends is spread over as many steps.
     """
     gain = tie - tie[0, 0]
-    way, within = gain[0, 1:].max(), gain[1:, 1:].max()
-    back = gain[1:, 0].max()
-    return (scores[:, 0] - scores[:, 1:].max(axis=1)).min(axis=0) > max(way + back, way, back, within, 0)
-
-
-def best_tags(scores: np.ndarray, tie: np.ndarray) -> np.ndarray:
-    """The best sequence of tags for every column of the batch (Viterbi), as (time, batch)."""
+    way, within, back = gain[0, 1:].max(), gain[1:, 1:].max(), gain[1:, 0].max()
+    ends = np.abs(tie[:, 1:] - tie[:, :1]).max() + np.abs(tie[1:] - tie[:1]).max()
+    bound = max(way + back, way, back, within + ends / len(scores), 0)
+    found = (scores[:, 0] - scores[:, 1:].max(axis=1)).min(axis=0) <= bound
+    near = found.copy()
+    near[1:] |= found[:-1] & ~begins[1:]
+    near[:-1] |= found[1:] & ~begins[1:]
+    return near
+
+
+def best_tags(scores: np.ndarray, tie: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The best sequence of tags of every text, as (time, window).
+
+    ``scores`` (time, tags, window) hold the texts' windows one after the other, ``begins`` marks the first of
+    each. Every window is decoded for each tag that may stand before it. Going through the windows in order
+    then tells which of these ways the best sequence of the whole text takes, so windows are no limits.
+    """
     steps, tags, batch = scores.shape
     out = np.zeros((steps, batch), np.uint8)
-    open_ = np.flatnonzero(~_settled(scores, tie))
+    open_ = np.flatnonzero(_undecided(scores, tie, begins))
     if not len(open_):
         return out
     scores = scores[:, :, open_]
-    came = np.zeros((steps, tags, len(open_)), np.uint8)
-    now, after, other = scores[0].copy(), np.empty_like(scores[0]), np.empty_like(scores[0, 0])
+    came = np.zeros((steps, tags, tags, len(open_)), np.uint8)  # time, tag, tag before the window, window
+    now = np.repeat(tie.T[:, :, None], len(open_), axis=2)
+    now[:, :, begins[open_]] = 0
+    now += scores[0][:, None]
+    after, other = np.empty_like(now), np.empty_like(now[0])
     for t in range(1, steps):
         for k in range(tags):
             best, via = np.add(now[0], tie[0, k], out=after[k]), came[t, k]
@@ -147,12 +161,29 @@ def best_tags(scores: np.ndarray, tie: np.ndarray) -> np.ndarray:
                 np.add(now[j], tie[j, k], out=other)
                 via[other > best] = j
                 np.maximum(best, other, out=best)
-        after += scores[t]
+            best += scores[t, k]
         now, after = after, now
-    column, found = np.arange(len(open_)), now.argmax(axis=0)
+
+    enters, leaves = np.zeros((2, len(open_)), np.int64)
+    ways = now.transpose(2, 1, 0).astype(np.float64)  # window, tag before, last tag
+    runs = np.flatnonzero(np.concatenate([[True], (np.diff(open_) > 1) | begins[open_[1:]], [True]]))
+    for first, end in zip(runs[:-1], runs[1:]):
+        total, from_ = ways[first, 0], []
+        for w in range(first + 1, end):
+            sums = total[:, None] + ways[w]
+            from_.append(sums.argmax(axis=0))
+            total = sums.max(axis=0)
+        beyond = open_[end - 1] + 1
+        tag = int((total + (tie[:, 0] if beyond < batch and not begins[beyond] else 0)).argmax())
+        for w in range(end - 1, first, -1):
+            leaves[w], tag = tag, int(from_[w - first - 1][tag])
+            enters[w] = tag
+        leaves[first] = tag
+
+    column, found = np.arange(len(open_)), leaves
     out[-1, open_] = found
     for t in range(steps - 1, 0, -1):
-        found = came[t, found, column]
+        found = came[t, found, enters, column]
         out[t - 1, open_] = found
     return out
 
@@ -200,7 +231,7 @@ def gradient(codes: np.ndarray, tags: np.ndarray, p: Params) -> tuple[float, Par
     return float(total.sum() - gold) / batch, g
 
 
-def fit(codes: np.ndarray, tags: np.ndarray, n_tags: int, rounds: int = 400, batch: int = 96, rate: float = 0.02,
+def fit(codes: np.ndarray, tags: np.ndarray, n_tags: int, rounds: int = 800, batch: int = 96, rate: float = 0.02,
         seed: int = 3) -> Params:
     """Parameters from (example, time) codes and tags, by Adam with a falling rate."""
     rng = np.random.default_rng(seed)
@@ -222,19 +253,20 @@ def fit(codes: np.ndarray, tags: np.ndarray, n_tags: int, rounds: int = 400, bat
 def tag(texts: list[np.ndarray], p: Params) -> list[np.ndarray]:
     """Tags for every character of every text.
 
-    A text is read in windows that overlap by twice MARGIN; each character takes its tag from the
-    window in which it lies farthest from an edge, so the result is one sequence per text.
+    A text is read in windows that overlap by twice MARGIN; each character takes its scores from the
+    window in which it lies farthest from an edge. The joined scores are decoded as one sequence per text.
     """
     windows = [-(-len(t) // CORE) for t in texts]
     at = np.concatenate([[0], np.cumsum(windows)])
-    codes = np.zeros((at[-1], CORE + 2 * MARGIN), np.uint8)
+    codes, begins = np.zeros((at[-1], CORE + 2 * MARGIN), np.uint8), np.zeros(at[-1], bool)
     for text, first, n in zip(texts, at, windows):
         if not n:
             continue
         line = np.zeros(n * CORE + 2 * MARGIN, np.uint8)
         line[MARGIN:MARGIN + len(text)] = text
         codes[first:first + n] = np.lib.stride_tricks.sliding_window_view(line, CORE + 2 * MARGIN)[::CORE][:n]
+        begins[first] = True
     if not len(codes):
         return [np.zeros(0, np.uint8) for _ in texts]
-    found = best_tags(tag_scores(np.ascontiguousarray(codes.T), p), p["tie"])[MARGIN:-MARGIN].T
+    found = best_tags(tag_scores(np.ascontiguousarray(codes.T), p)[MARGIN:-MARGIN], p["tie"], begins).T
     return [found[first:first + n].ravel()[:len(text)] for text, first, n in zip(texts, at, windows)]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Places in the bit map of listed hosts: 2 MB.
+LIST_BITS = 1 << 24
 
 # Scheme, user information up to the last @, then the host: an IPv6 address in brackets or all up to the port.
 AUTHORITY = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#\\]*\]|[^/?#\\:]*)"
@@ -36,6 +38,21 @@ def validity(entries: DataFrame) -> DataFrame:
             .select("host", "category", F.col("on").alias("valid_from"), "valid_to"))
 
 
+def possibly_listed(hosts: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows of ``hosts`` whose listed_host may be among that of ``entries``; the others surely are not.
+
+    Hosts are hashed to LIST_BITS places of a bit map, whose size doesn't grow with the list. So it can be sent to
+    every task, and names above many hosts, such as a whole top-level domain, are dropped before the shuffle.
+    """
+    place = F.pmod(F.xxhash64("listed_host"), F.lit(LIST_BITS))
+    bits = (entries.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (hosts.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "bucket")
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).drop("bucket", "bits"))
+
+
 def filter_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_id", url_col: str = "url",
                     day_col: str = "fetched_on") -> DataFrame:
     """One row per capture: id, host, day, blocked, listed_host, categories.
@@ -52,7 +69,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page
                         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     days = seen.where("host is not null and day is not null").select("host", "day").distinct()
     listed = validity(entries).withColumnRenamed("host", "listed_host")
-    hits = (days.withColumn("listed_host", F.explode(above)).join(listed, "listed_host")
+    hits = (possibly_listed(days.withColumn("listed_host", F.explode(above)), listed).join(listed, "listed_host")
             .where("day >= valid_from and (valid_to is null or day < valid_to)")
             .groupBy("host", "day", "listed_host").agg(F.array_sort(F.collect_set("category")).alias("categories"))
             .groupBy("host", "day").agg(F.max_by(F.struct("listed_host", "categories"), F.length("listed_host")).alias("hit")))

@@ -165,6 +165,29 @@ def test_classifiers_learn(spark):
     assert not {w for w in toxicity.train(docs).weights if abs(toxicity.train(docs).weights[w]) > 0.2} & {"women", "muslim"}
 
 
+def test_mentions_of_groups_do_not_count_as_toxic(spark):
+    """Made-up texts in which insults and mentions of groups go together; a neutral mention must still be harmless."""
+    rng = random.Random(8)
+    plain = "the old river house stood near a quiet road and people walked there every day with bread".split()
+    rows = []
+    for i in range(400):
+        words = rng.choices(plain, k=30)
+        if toxic := i % 2:
+            words += [rng.choice(["rotten", "stupid", "filthy"])] if rng.random() < 0.7 else []
+            words += [rng.choice(["muslim", "women", "gay"])] if rng.random() < 0.8 else []
+        elif rng.random() < 0.05:
+            words.append(rng.choice(["muslim", "women", "gay"]))
+        rng.shuffle(words)
+        rows.append((" ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "text string, toxic int")
+    asked = spark.createDataFrame([("the women walked there every day",), ("a muslim house near the river",), ("gay people with bread",)], "text string")
+    scores = {fairness: [r[0] for r in asked.select(toxicity.score(asked.text, toxicity.train(docs, fairness=fairness))).collect()]
+              for fairness in (0.0, 10.0)}
+    assert max(scores[10.0]) < 0.3 and all(a - b > 0.25 for a, b in zip(scores[0.0], scores[10.0])), scores
+    insult = spark.createDataFrame([("the stupid filthy river",)], "text string")
+    assert insult.select(toxicity.score(insult.text, toxicity.train(docs))).first()[0] > 0.7
+
+
 def test_personal_data_patterns_and_tagger():
     # All values are made up for the test.
     text = "write a.b@mail.example.com or +1 (212) 555-0199, card 4111 1111 1111 1111, host 10.0.0.1 not 300.1.1.1"
@@ -194,6 +217,25 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 10] == [11, 12, 13, 14, 15]
 
 
+def test_neighbours_are_merged_from_all_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 100)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 16)
+    monkeypatch.setattr(neighbours, "BLOCKS_PER_TASK", 2)
+    vectors = np.random.default_rng(2).normal(size=(900, 12))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(2000 + i, [1.0, float(i)]) for i in range(3)]  # another length
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(df, df.where("vec_id % 10 = 0")).collect():
+        found.setdefault(r.query_id, {})[r.rank] = r.vec_id
+    unit, hits = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 0
+    for q in range(0, 900, 10):
+        near = unit @ unit[q]
+        near[q] = -2
+        assert sorted(found[q]) == [1, 2, 3, 4, 5]
+        hits += len(set(np.argsort(-near)[:5].tolist()) & set(found[q].values()))
+    assert hits >= 0.9 * 450 and found[2000] == {1: 2001, 2: 2002} and len(found) == 91
+
+
 def test_dated_lists(spark):
     captures = spark.createDataFrame(
         [(1, "http://a.spam.test/x", "2024-01-05"), (2, "http://a.spam.test/x", "2024-02-05"), (3, "https://SPAM.test", "2024-01-01"),
@@ -205,6 +247,15 @@ def test_dated_lists(spark):
     assert got == {1: True, 2: False, 3: True, 4: False, 5: False, 6: False}
 
 
+def test_only_listed_names_are_shuffled(spark):
+    names = [f"h{i}.test" for i in range(5000)] + ["test", "com"]
+    hosts = spark.createDataFrame([(n,) for n in names], "listed_host string")
+    listed = hosts.where("listed_host like '%7.test'")
+    kept = {r[0] for r in url_lists.possibly_listed(hosts, listed).collect()}
+    assert {n for n in names if n.endswith("7.test")} <= kept and len(kept) < 510 and not kept & {"test", "com"}
+    assert url_lists.possibly_listed(hosts, listed.where("false")).count() == 0
+
+
 def test_hosts_of_loosely_written_urls(spark):
     # Made up for the test: URLs as pages write them, many of them not valid.
     want = {"http://spam.test/a b": "spam.test", "http://spam.test/a|b{c": "spam.test", 'http://spam.test/?q="x"': "spam.test",
