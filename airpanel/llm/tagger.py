@@ -14,6 +14,7 @@ HIDDEN = 6
 TRAITS = 8
 CORE = 448
 MARGIN = 32
+STRETCHES = 1 << 14
 
 Params = dict[str, np.ndarray]
 
@@ -118,73 +119,62 @@ def tag_scores(codes: np.ndarray, p: Params, keep: dict | None = None) -> np.nda
     return scores
 
 
-def _undecided(scores: np.ndarray, tie: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Windows in which another tag than 0 may win, and those beside them in the same text.
+def _undecided(scores: np.ndarray, tie: np.ndarray) -> np.ndarray:
+    """The places where another tag than 0 may win.
 
-    Leaving tag 0 for m steps gains at most the transitions in and out and m - 1 within. Where every step
-    loses more than that, tag 0 wins throughout. A run that comes from beyond the next window must cross all
-    of that one, so what it gains at its ends is spread over as many steps.
+    Leaving tag 0 for a stretch gains at most the transitions in and out, those within, and what the scores give.
+    Running sums tell for every place what the best stretch over it could gain; where that is a loss, the
+    best sequence surely has tag 0.
     """
-    gain = tie - tie[0, 0]
+    gain = (tie - tie[0, 0]).astype(float)
     way, within, back = gain[0, 1:].max(), gain[1:, 1:].max(), gain[1:, 0].max()
-    ends = np.abs(tie[:, 1:] - tie[:, :1]).max() + np.abs(tie[1:] - tie[:1]).max()
-    bound = max(way + back, way, back, within + ends / len(scores), 0)
-    found = (scores[:, 0] - scores[:, 1:].max(axis=1)).min(axis=0) <= bound
-    near = found.copy()
-    near[1:] |= found[:-1] & ~begins[1:]
-    near[:-1] |= found[1:] & ~begins[1:]
-    return near
+    other = scores[:, 1].copy()
+    for tag in scores.T[2:]:
+        np.maximum(other, tag, out=other)
+    step = within + (other - scores[:, 0]).astype(float)
+    sums = np.concatenate([[0.0], np.cumsum(step)])
+    before = sums[1:] - np.minimum.accumulate(sums[:-1])
+    after = np.maximum.accumulate(sums[:0:-1])[::-1] - sums[:-1]
+    return before + after - step + way + back - within > -1e-3
 
 
-def best_tags(scores: np.ndarray, tie: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """The best sequence of tags of every text, as (time, window).
+def best_tags(scores: np.ndarray, tie: np.ndarray) -> np.ndarray:
+    """The best sequence of tags for (time, tags) scores by Viterbi; tag 0 stands before and after it.
 
-    ``scores`` (time, tags, window) hold the texts' windows one after the other, ``begins`` marks the first of
-    each. Every window is decoded for each tag that may stand before it. Going through the windows in order
-    then tells which of these ways the best sequence of the whole text takes, so windows are no limits.
+    Only undecided stretches are decoded, those of similar length together.
     """
+    out = np.zeros(len(scores), np.uint8)
+    edges = np.flatnonzero(np.diff(_undecided(scores, tie), prepend=False, append=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    order = np.argsort(lengths, kind="stable")
+    while len(order):
+        most = min(np.searchsorted(lengths[order], lengths[order[0]] * 5 // 4 + 4, "right"), STRETCHES)
+        group, order = order[:most], order[most:]
+        steps = np.arange(lengths[group[-1]] + 1)
+        inside = steps[:, None] < lengths[group]
+        places = np.minimum(starts[group] + steps[:, None], len(scores) - 1)
+        own = scores[places].transpose(0, 2, 1)
+        own = np.where(inside[:, None], own, np.where(np.arange(len(tie)) == 0, 0, np.float32(-1e9))[:, None])
+        found = _viterbi(np.ascontiguousarray(own), tie)
+        out[places[inside]] = found[inside]
+    return out
+
+
+def _viterbi(scores: np.ndarray, tie: np.ndarray) -> np.ndarray:
+    """The best tags for every column of (time, tags, column) scores after tag 0."""
     steps, tags, batch = scores.shape
-    out = np.zeros((steps, batch), np.uint8)
-    open_ = np.flatnonzero(_undecided(scores, tie, begins))
-    if not len(open_):
-        return out
-    scores = scores[:, :, open_]
-    came = np.zeros((steps, tags, tags, len(open_)), np.uint8)  # time, tag, tag before the window, window
-    now = np.repeat(tie.T[:, :, None], len(open_), axis=2)
-    now[:, :, begins[open_]] = 0
-    now += scores[0][:, None]
-    after, other = np.empty_like(now), np.empty_like(now[0])
+    came = np.zeros(scores.shape, np.uint8)
+    now, ties = scores[0] + tie[0][:, None], tie[:, :, None]
     for t in range(1, steps):
-        for k in range(tags):
-            best, via = np.add(now[0], tie[0, k], out=after[k]), came[t, k]
-            for j in range(1, tags):
-                np.add(now[j], tie[j, k], out=other)
-                via[other > best] = j
-                np.maximum(best, other, out=best)
-            best += scores[t, k]
-        now, after = after, now
-
-    enters, leaves = np.zeros((2, len(open_)), np.int64)
-    ways = now.transpose(2, 1, 0).astype(np.float64)  # window, tag before, last tag
-    runs = np.flatnonzero(np.concatenate([[True], (np.diff(open_) > 1) | begins[open_[1:]], [True]]))
-    for first, end in zip(runs[:-1], runs[1:]):
-        total, from_ = ways[first, 0], []
-        for w in range(first + 1, end):
-            sums = total[:, None] + ways[w]
-            from_.append(sums.argmax(axis=0))
-            total = sums.max(axis=0)
-        beyond = open_[end - 1] + 1
-        tag = int((total + (tie[:, 0] if beyond < batch and not begins[beyond] else 0)).argmax())
-        for w in range(end - 1, first, -1):
-            leaves[w], tag = tag, int(from_[w - first - 1][tag])
-            enters[w] = tag
-        leaves[first] = tag
-
-    column, found = np.arange(len(open_)), leaves
-    out[-1, open_] = found
+        ways = now[:, None] + ties
+        came[t] = ways.argmax(axis=0)
+        now = ways.max(axis=0)
+        now += scores[t]
+    column, found, out = np.arange(batch), now.argmax(axis=0), np.zeros((steps, batch), np.uint8)
+    out[-1] = found
     for t in range(steps - 1, 0, -1):
-        found = came[t, found, enters, column]
-        out[t - 1, open_] = found
+        found = came[t, found, column]
+        out[t - 1] = found
     return out
 
 
@@ -256,17 +246,15 @@ def tag(texts: list[np.ndarray], p: Params) -> list[np.ndarray]:
     A text is read in windows that overlap by twice MARGIN; each character takes its scores from the
     window in which it lies farthest from an edge. The joined scores are decoded as one sequence per text.
     """
-    windows = [-(-len(t) // CORE) for t in texts]
-    at = np.concatenate([[0], np.cumsum(windows)])
-    codes, begins = np.zeros((at[-1], CORE + 2 * MARGIN), np.uint8), np.zeros(at[-1], bool)
+    windows = [len(t) // CORE + 1 for t in texts]  # with room for a place without text, which parts it from the next
+    at = np.concatenate([[0], np.cumsum(windows)]).astype(int)
+    codes = np.zeros((at[-1], CORE + 2 * MARGIN), np.uint8)
     for text, first, n in zip(texts, at, windows):
-        if not n:
-            continue
         line = np.zeros(n * CORE + 2 * MARGIN, np.uint8)
         line[MARGIN:MARGIN + len(text)] = text
         codes[first:first + n] = np.lib.stride_tricks.sliding_window_view(line, CORE + 2 * MARGIN)[::CORE][:n]
-        begins[first] = True
     if not len(codes):
-        return [np.zeros(0, np.uint8) for _ in texts]
-    found = best_tags(tag_scores(np.ascontiguousarray(codes.T), p)[MARGIN:-MARGIN], p["tie"], begins).T
-    return [found[first:first + n].ravel()[:len(text)] for text, first, n in zip(texts, at, windows)]
+        return []
+    scores = tag_scores(np.ascontiguousarray(codes.T), p)[MARGIN:-MARGIN]
+    found = best_tags(scores.transpose(2, 0, 1).reshape(-1, scores.shape[1]), p["tie"])
+    return [found[first * CORE:first * CORE + len(text)] for text, first in zip(texts, at)]

@@ -10,37 +10,46 @@ from airpanel.llm import personal_data, tagger
 
 
 def best_path(scores, tie):
-    """Viterbi over one whole sequence of (time, tags) scores."""
-    now, came = scores[0], []
+    """Viterbi over one whole sequence of (time, tags) scores with tag 0 before and after it."""
+    now, came = scores[0] + tie[0], []
     for s in scores[1:]:
         ways = now[:, None] + tie
         came.append(ways.argmax(axis=0))
         now = ways.max(axis=0) + s
-    path = [int(now.argmax())]
+    path = [int((now + tie[:, 0]).argmax())]
     for via in reversed(came):
         path.append(int(via[path[-1]]))
     return path[::-1]
 
 
-def test_windows_are_decoded_as_one_sequence():
+def test_stretches_are_decoded_like_the_whole_sequence():
     rng = np.random.default_rng(4)
-    across = 0
-    for _ in range(60):
-        steps, tags = int(rng.integers(2, 9)), int(rng.integers(2, 6))
-        windows = rng.integers(1, 7, 4)
-        tie = rng.normal(0, 2, (tags, tags)) + np.eye(tags) * rng.choice([0, 6])
-        texts = [rng.normal(0, 1.5, (n * steps, tags)) for n in windows]
-        for t in texts:  # calm stretches, in which tag 0 is certain
-            t[:, 0] += np.repeat(rng.choice([0, 3, 40], len(t) // steps), steps)
-        scores = np.concatenate([t.reshape(-1, steps, tags) for t in texts]).transpose(1, 2, 0)
-        begins = np.zeros(windows.sum(), bool)
-        begins[np.cumsum([0, *windows[:-1]])] = True
-        found = tagger.best_tags(np.ascontiguousarray(scores), tie, begins).T.ravel()
-        for t, n, end in zip(texts, windows, np.cumsum(windows)):
-            path = found[(end - n) * steps:end * steps].tolist()
-            assert path == best_path(t, tie)
-            across += sum(path[i] == path[i - 1] > 0 for i in range(steps, len(path), steps))
-    assert across > 20  # spans do cross the limits of windows
+    decided = tagged = 0
+    for _ in range(200):
+        steps, tags = int(rng.integers(1, 80)), int(rng.integers(2, 6))
+        tie = rng.normal(0, 1, (tags, tags)) + np.eye(tags) * rng.choice([0, 3])
+        scores = rng.normal(0, 1.5, (steps, tags))
+        scores[:, 0] += rng.choice([0, 2, 5, 9], steps // 10 + 1).repeat(10)[:steps]
+        found = tagger.best_tags(scores, tie).tolist()
+        assert found == best_path(scores, tie)
+        decided += int((~tagger._undecided(scores, tie)).sum())
+        tagged += sum(t > 0 for t in found)
+    assert decided > 500 and tagged > 500
+
+
+def test_spans_cross_the_limits_of_windows():
+    """With made-up weights that tag digits, a long number is one span wherever windows end."""
+    p = tagger.start(2, np.random.default_rng(0))
+    p["outf"][:], p["outb"][:], p["tie"][:], p["traits"][:] = 0, 0, [[0, -3], [-3, 1]], 0
+    text = "x" * (tagger.CORE - 5) + "1" * 12 + "y" * 50
+    scored = tagger.tag_scores
+    digits = lambda codes, p: np.stack([np.zeros(codes.shape), np.where(codes == ord("1"), 2.0, -2.0)], axis=1)
+    tagger.tag_scores = digits
+    try:
+        found = tagger.tag([tagger.encode(text), tagger.encode("1" * tagger.CORE), tagger.encode("")], p)
+    finally:
+        tagger.tag_scores = scored
+    assert found[0].tolist() == [int(c == "1") for c in text] and found[1].all() and len(found[2]) == 0
 
 
 def test_a_trained_tagger_finds_loose_spellings(spark):
