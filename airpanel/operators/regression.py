@@ -95,6 +95,27 @@ def fit(df: DataFrame, terms: dict[str, Column], y: Column) -> LinearFit:
     return LinearFit(list(terms), coef, inv, n, (row["sy"] or 0.0) / n if n else float("nan"))
 
 
+def resampled_fits(df: DataFrame, unit: str, terms: dict[str, Column], y: Column, draws: int, seed: int) -> tuple[np.ndarray, int]:
+    """(coefficients of every draw, number of units): fits on as many units as there are, drawn with replacement.
+
+    A unit comes with all its rows. Its sums are all that a draw needs of it, so the rows are read once and ``unit``
+    must have few values. Draws that don't determine all coefficients are made again.
+    """
+    x = list(terms.values())
+    rows = df.groupBy(unit).agg(*gram_aggregates(x, y)).orderBy(unit).collect()
+    systems = [_system(row, len(x)) for row in rows]
+    if not rows or not _inverse(sum(xtx for xtx, _ in systems))[1]:
+        return np.zeros((0, len(x))), len(rows)
+    xtx, xty = (np.stack([system[i] for system in systems]) for i in (0, 1))
+    rng, found = np.random.default_rng(seed), []
+    while len(found) < draws:
+        times = rng.multinomial(len(rows), np.full(len(rows), 1 / len(rows))).astype(float)
+        inverse, determined = _inverse(np.tensordot(times, xtx, 1))
+        if determined:
+            found.append(inverse @ (times @ xty))
+    return np.array(found), len(rows)
+
+
 def prediction(terms: dict[str, Column], coef: Sequence[float]) -> Column:
     """Σ coef_i * term_i as one column expression."""
     out = F.lit(0.0)

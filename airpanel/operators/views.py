@@ -153,3 +153,30 @@ def map_layer(slice_: DataFrame, features: DataFrame, low: float | None, high: f
     return (slice_.join(features.withColumnRenamed("id", "fips"), "fips")
             .select(F.col("fips").alias("id"), F.col("properties.name").alias("name"), "value", shade.alias("shade"),
                     "geometry.coordinates"))
+
+
+PROFILE_METRIC = ("struct<metric:string,last_year:int,last_value:double,rank:int,direction:string,"
+                  "series:array<struct<year:int,value:double>>>")
+
+
+def county_profiles(metric_long: DataFrame, counties: DataFrame, predictions: DataFrame) -> DataFrame:
+    """One row per county of ``counties`` (fips, county_name) with all its metrics and its predicted risk.
+
+    Every metric comes with its yearly series, its latest value and that value's rank among all counties of the
+    year, 1 for the highest. Values less than 1e-9 apart are equal. A county of which nothing is known has no metrics.
+    """
+    yearly = metric_long.where("value is not null").groupBy("metric", "county", "year").agg(F.avg("value").alias("value"))
+    above = F.expr("count(*) over (partition by metric, year order by value desc "
+                   "range between unbounded preceding and 1e-9D preceding)")
+    line = (yearly.withColumn("rank", (above + 1).cast("int")).groupBy("county", "metric")
+            .agg(F.array_sort(F.collect_list(F.struct("year", "value"))).alias("series"), F.max_by("rank", "year").alias("rank")))
+    last, first = F.element_at("series", -1), F.element_at("series", 1)
+    falls = first["value"] - last["value"] >= 1e-9
+    metric = F.struct("metric", last["year"].alias("last_year"), last["value"].alias("last_value"), "rank",
+                      F.when(falls, "decreasing").otherwise("increasing").alias("direction"), "series")
+    metrics = line.groupBy("county").agg(F.array_sort(F.collect_list(metric)).cast(f"array<{PROFILE_METRIC}>").alias("metrics"))
+    risk = predictions.groupBy("county").agg(*[F.max(F.when(F.col("age_group") == age, F.col("risk_score"))).alias(f"risk_{age}")
+                                               for age in ("child", "adult")])
+    return (counties.withColumnRenamed("county_name", "county").join(metrics, "county", "left").join(risk, "county", "left")
+            .select("fips", "county", F.coalesce("metrics", F.array().cast(f"array<{PROFILE_METRIC}>")).alias("metrics"),
+                    "risk_child", "risk_adult"))

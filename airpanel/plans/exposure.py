@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airpanel.functions.text import source_group, source_year
-from airpanel.operators import annual, ingest, nearest
+from airpanel.operators import air_quality, annual, ingest, nearest
 from airpanel.operators.views import POLLUTANTS
 from airpanel.plans.store import built, stored
 from airpanel.session import HOME_STATE
@@ -192,6 +192,17 @@ def unhealthy_episodes(spark: SparkSession, data_dir: str, threshold: int = 100)
     return annual.unhealthy_episodes(ingest.ingest_aqi(read_table(spark, data_dir, "daily_aqi")), threshold)
 
 
+def aqi_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily county AQI of all states, with values from monitor readings where none was published."""
+    published = ingest.ingest_aqi(read_table(spark, data_dir, "daily_aqi"))
+    return air_quality.fill_aqi_gaps(published, readings_table(spark, data_dir))
+
+
+def ozone_design_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties against the ozone standard, over the readings of both deliveries."""
+    return air_quality.ozone_design_values(ingest.ingest_readings(both_deliveries(spark, data_dir))[0])
+
+
 ANNUAL_AQI_COLUMNS = ["state", "county", "year", "days_with_aqi", "good_days", "median_aqi", "days_co",
                       "days_no2", "days_ozone", "days_pm25", "days_pm10", "good_pct"]
 _YEAR_IN_NAME = r"(20[0-9]{2})"
@@ -369,6 +380,54 @@ SELECT source_file, count(*) AS rows FROM annual_aqi
 WHERE NOT regexp_matches(source_file, '20[0-9]{2}') GROUP BY source_file
 """
 
+AQI_GAP_FILL_SQL = f"""
+WITH {READINGS_CTE},
+published AS ({INGEST_DAILY_AQI_SQL}),
+days AS (SELECT state_code, county_code, date_local AS date, max(aqi) AS aqi,
+                min_by(parameter_name, (-aqi, parameter_name)) AS name, count(DISTINCT site_num) AS sites
+         FROM readings WHERE aqi IS NOT NULL GROUP BY ALL)
+SELECT state_code, county_code, date, aqi, category, defining_parameter, number_of_sites_reporting, 'published' AS source
+FROM published
+UNION ALL
+SELECT state_code, county_code, date, aqi,
+       CASE WHEN aqi <= 50 THEN 'Good' WHEN aqi <= 100 THEN 'Moderate' WHEN aqi <= 150 THEN 'Unhealthy for Sensitive Groups'
+            WHEN aqi <= 200 THEN 'Unhealthy' WHEN aqi <= 300 THEN 'Very Unhealthy' ELSE 'Hazardous' END,
+       CASE name WHEN 'Carbon monoxide' THEN 'CO' WHEN 'Nitrogen dioxide (NO2)' THEN 'NO2' WHEN 'Sulfur dioxide' THEN 'SO2'
+                 ELSE name END, CAST(sites AS INTEGER), 'readings'
+FROM days ANTI JOIN published USING (state_code, county_code, date)
+"""
+
+# The latest revision of each key has the largest date of change, as among the readings of one delivery.
+OZONE_DESIGN_VALUES_SQL = """
+WITH raw AS (
+  SELECT state_code, county_code, site_num, parameter_code, poc, date_local, source_file, parameter_name, units_of_measure,
+         first_max_value, arithmetic_mean, date_of_last_change FROM daily_reading
+  UNION ALL
+  SELECT state_code, county_code, site_num, parameter_code, poc, date_local, source_file, parameter_name, units_of_measure,
+         first_max_value, arithmetic_mean, date_of_last_change FROM reading_supplement),
+kept AS (
+  SELECT * FROM raw
+  WHERE COLUMNS(['state_code', 'county_code', 'site_num', 'parameter_code', 'poc', 'date_local', 'source_file']) IS NOT NULL
+    AND regexp_matches(source_file, 'daily_(.+)_') AND regexp_matches(source_file, '[0-9]{4}[.]csv')
+  QUALIFY row_number() OVER (
+    PARTITION BY state_code, county_code, site_num, parameter_code, poc, date_local, source_file
+    ORDER BY date_of_last_change DESC, CASE WHEN NOT isnan(arithmetic_mean) THEN arithmetic_mean END DESC NULLS LAST) = 1),
+days AS (
+  SELECT state_code, county_code, site_num, date_local, max(first_max_value) AS level FROM kept
+  WHERE parameter_name = 'Ozone' AND units_of_measure = 'Parts per million'
+    AND first_max_value IS NOT NULL AND NOT isnan(first_max_value) GROUP BY ALL),
+years AS (
+  SELECT state_code, county_code, site_num, year(date_local) AS year, level FROM days
+  QUALIFY row_number() OVER (PARTITION BY state_code, county_code, site_num, year(date_local) ORDER BY level DESC, date_local) = 4),
+sites AS (
+  SELECT a.state_code, a.county_code, a.site_num, a.year, (a.level + b.level + c.level) / 3 AS v
+  FROM years a JOIN years b ON (b.state_code, b.county_code, b.site_num, b.year) = (a.state_code, a.county_code, a.site_num, a.year - 1)
+  JOIN years c ON (c.state_code, c.county_code, c.site_num, c.year) = (a.state_code, a.county_code, a.site_num, a.year - 2))
+SELECT state_code, county_code, CAST(year AS INTEGER) AS year, min_by(site_num, (-v, site_num)) AS site_num, max(v) AS design_value,
+       count(*) AS n_sites, round(max(v), 12) >= 0.071 AS exceeds
+FROM sites GROUP BY ALL
+"""
+
 EXPOSURE_ALL_COUNTIES_SQL = f"""
 WITH {READINGS_CTE},
 levels AS (

@@ -7,6 +7,8 @@ aggregates (see ``operators.regression``); only the k x k systems are solved on
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,24 +140,50 @@ FORECAST_SCHEMA = T.StructType([
 FORECAST_COLUMNS = [f.name for f in FORECAST_SCHEMA.fields]
 
 
+def _forecast_rows(wide: DataFrame, ed_clean: DataFrame, from_year: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that the forecast is fitted on, and those that it scores, with their county's baseline."""
+    history = P.exposure_outcome(wide, ed_clean).where(F.col("year") < from_year)
+    train = P.impute_group_mean(P.demean_by(history, ["county"], [*P.POLLUTANT_COLUMNS, "rate"]))
+    latest = P.latest_features(P.hist_demean(wide.where(F.col("year") >= from_year), history))
+    scored = P.for_both_ages(latest).withColumn("is_child", P.is_child())
+    return train, scored.join(P.county_baseline(history, from_year), "county").withColumnRenamed("age", "age_group")
+
+
 def forecast(wide: DataFrame, ed_clean: DataFrame, from_year: int = panel_plans.FROM_YEAR) -> DataFrame:
     """Predicted ED rate per county and age from the latest pollutant levels since ``from_year``.
 
     ``wide`` has the yearly levels of every county; the regression is fitted on the years before.
     """
-    history = P.exposure_outcome(wide, ed_clean).where(F.col("year") < from_year)
-    baseline = P.county_baseline(history, from_year)
-    train = P.impute_group_mean(P.demean_by(history, ["county"], [*P.POLLUTANT_COLUMNS, "rate"]))
+    train, scored = _forecast_rows(wide, ed_clean, from_year)
     model, _ = _fit_interaction(train)
-    latest = P.latest_features(P.hist_demean(wide.where(F.col("year") >= from_year), history))
-    scored = P.for_both_ages(latest).withColumn("is_child", P.is_child())
-    if model.n == 0:
-        predicted = F.lit(None).cast("double")
-    else:
-        predicted = R.prediction(interaction_terms(), model.coef)
-    return (scored.join(baseline, "county")
-                  .select("county", F.col("age").alias("age_group"),
-                          (predicted + F.col("baseline_mean")).alias("risk_score"), "reference_year"))
+    predicted = R.prediction(interaction_terms(), model.coef) if model.n else F.lit(None).cast("double")
+    return scored.select("county", "age_group", (predicted + F.col("baseline_mean")).alias("risk_score"), "reference_year")
+
+
+def forecast_intervals(wide: DataFrame, ed_clean: DataFrame, draws: int = 1000, seed: int = 7,
+                       from_year: int = panel_plans.FROM_YEAR) -> DataFrame:
+    """The forecast with a 95 % range for every score, from fits on counties drawn with replacement."""
+    train, scored = _forecast_rows(wide, ed_clean, from_year)
+    train, terms = sinks.staged(train), interaction_terms()
+    model, _ = _fit_interaction(train)
+    coefs, counties = R.resampled_fits(train, "county", terms, F.col("rate"), draws, seed)
+
+    def limits(rows: pd.Series) -> pd.Series:
+        if not len(coefs):
+            return pd.Series([None] * len(rows))
+        return pd.Series(list(np.quantile(np.stack(rows.to_numpy()) @ coefs.T, [0.025, 0.975], axis=1).T))
+
+    values = F.array(*[term.cast("double") for term in terms.values()])
+    predicted = R.prediction(terms, model.coef) if model.n else F.lit(None).cast("double")
+    base = F.col("baseline_mean")
+    return (scored.withColumn("range", F.pandas_udf(limits, "array<double>")(values))
+            .select("county", "age_group", (predicted + base).alias("risk_score"), (F.col("range")[0] + base).alias("lower"),
+                    (F.col("range")[1] + base).alias("upper"), F.lit(counties).cast("long").alias("train_counties")))
+
+
+def risk_forecast_intervals(spark: SparkSession, data_dir: str, draws: int = 1000) -> DataFrame:
+    """How sure the forecast over both deliveries is, for every county and age group."""
+    return forecast_intervals(all_levels(spark, data_dir), health_plans.ed_clean_frame(spark, data_dir), draws)
 
 
 def all_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,29 @@ def refresh_particle_stats(spark: SparkSession, readings_path: str, stats_path:
     versions.replace_partitions(others.unionByName(annual.particle_stats(own, state)), stats_path, ["year"])
 
 
+def late_data_report(before: DataFrame, late: DataFrame, after: DataFrame, state: str) -> DataFrame:
+    """What a late batch changes in the yearly statistics of one state, one row per group that it reaches.
+
+    ``before`` and ``after`` are the stored readings without and with the batch, ``late`` its raw rows. A reading
+    counts as inserted if its key is new, else as replaced, once however many versions of it arrive.
+    """
+    keys, group = ingest.READING_KEY, annual.PARTICLE_GROUP
+    county = F.col("county_name").alias("county")
+    came = ingest.split_readings(late).good.select(*keys).distinct()
+    known = before.select(*keys, F.lit(1).alias("known"))
+    reached = sinks.staged(after.where(F.col("state_name") == state).join(came, keys).join(known, keys, "left")
+                           .groupBy("year", "grp", county)
+                           .agg(F.count_if(F.col("known").isNull()).alias("inserted"), F.count("known").alias("replaced")))
+
+    def stats(readings: DataFrame, name: str) -> DataFrame:
+        own = readings.join(reached.select("year", "grp", F.col("county").alias("county_name")), ["year", "grp", "county_name"], "left_semi")
+        return annual.particle_stats(own, state).select(
+            *group, F.col("particle").alias(f"particle_{name}"), F.col("avg_val").alias(f"avg_{name}"), F.col("days_recorded").alias(f"days_{name}"))
+
+    return (reached.join(stats(before, "before"), group, "left").join(stats(after, "after"), group, "left")
+            .select(*group, "inserted", "replaced", "particle_before", "particle_after", "avg_before", "avg_after", "days_before", "days_after"))
+
+
 def start_readings_stream(spark: SparkSession, source: str, path: str, checkpoint: str, quarantine_path: str,
                           schema: T.StructType, max_files_per_trigger: int | None = None,
                           file_filter: str | None = None):

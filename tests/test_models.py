@@ -191,6 +191,22 @@ def test_backtest_equals_one_fit_per_year(spark, made_up, tmp_path):
     assert changed[2023, "Ash", "child"].predicted != found[2023, "Ash", "child"].predicted
 
 
+def test_forecast_intervals(spark, made_up):
+    folder, _, both, levels = made_up
+    rows = by_key(models.risk_forecast_intervals(spark, folder, draws=300), "county", "age_group")
+    assert rows == by_key(models.risk_forecast_intervals(spark, folder, draws=300), "county", "age_group") and len(rows) == 12
+    history = both[both.year < 2023]
+    train, usual, rng = training_rows(history), history.groupby("county")[["rate", *POLLUTANTS]].mean(), np.random.default_rng(1)
+    parts = [part for _, part in train.groupby("county")]
+    latest = pd.DataFrame([dict(age="child", **{p: levels["Ash", 2024, p] - usual[p]["Ash"] for p in POLLUTANTS})])
+    scores = [float((design(latest) @ fitted(pd.concat([parts[i] for i in rng.integers(0, len(parts), len(parts))])))[0]) + usual.rate["Ash"]
+              for _ in range(1500)]
+    ash = rows["Ash", "child"]
+    assert ash.train_counties == len(parts) == 6 and ash.lower <= ash.risk_score <= ash.upper
+    assert np.quantile(scores, 0.002) <= ash.lower <= np.quantile(scores, 0.07)
+    assert np.quantile(scores, 0.93) <= ash.upper <= np.quantile(scores, 0.998)
+
+
 def test_encoded_regression_and_split(spark, made_up):
     folder, first, _, _ = made_up
     rows = health.label_encode(spark, folder).toPandas()
