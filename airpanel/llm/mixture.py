@@ -126,11 +126,13 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **opt
     of its words are due, so a shard misses its words by half a document at most. Documents without
     words are left out; rows with one id are taken alike.
     """
-    taken = (mixture(docs, id_col=id_col, text_col=text_col, **options).where("taken > 0").groupBy(id_col)
-             .agg(F.max(F.struct("taken", "size")).alias("_mix")).withColumnRenamed(id_col, "_mixed_id"))
-    rows = docs.join(taken, docs[id_col].eqNullSafe(taken["_mixed_id"]))
-    times = F.round(F.col("_mix.taken") / F.col("_mix.size")).cast("int")
-    return rows.where(times > 0).withColumn("_turn", F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
+    taken = (mixture(docs, id_col=id_col, text_col=text_col, **options).where("taken > 0")
+             .groupBy(F.col(id_col).alias("mixed_id")).agg(F.max(F.struct("taken", "size")).alias("mix")))
+    # Whole rows go along as one column, so that no name in ``docs`` can clash.
+    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("doc"))
+    times = F.round(F.col("mix.taken") / F.col("mix.size")).cast("int")
+    return (rows.join(taken, rows["id"].eqNullSafe(taken["mixed_id"])).where(times > 0)
+            .select("doc", F.explode(F.sequence(F.lit(1), times))).select("doc.*"))
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

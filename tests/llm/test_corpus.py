@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -14,13 +15,13 @@ from airpanel.llm import (exact_duplicates, mixture, near_duplicates, neighbours
                           token_counts, tokenizer, toxicity, url_lists)
 
 # The clashing column names are those that the operators use inside.
-SCHEMA = "doc_id long, text string, source string, id string, t int, size int, row int"
+SCHEMA = "doc_id long, text string, source string, id string, t int, size int, row int, own_sha256 int, mix int, doc int"
 BPE = "byte_bpe_50k.json"
 
 
 def table(spark, texts, sources=None):
     sources = sources or ["a"] * len(texts)
-    return spark.createDataFrame([(i, t, s, "x", 1, 2, 3) for i, (t, s) in enumerate(zip(texts, sources))], SCHEMA)
+    return spark.createDataFrame([(i, t, s, "x", 1, 2, 3, 4, 5, 6) for i, (t, s) in enumerate(zip(texts, sources))], SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -58,10 +59,20 @@ def test_exact_duplicates(spark, texts):
         same = [j for j, q in enumerate(plain) if q == p]
         keep = min(same, key=lambda j: (-len(texts[j] or ""), j))
         assert (got[i].keep_id, got[i].group_size, got[i].kept) == (keep, len(same), keep == i)
+        assert got[i].text_sha256 == hashlib.sha256(p.encode()).hexdigest()
+    # Nearly all texts are longer than such a block, so they are hashed in parts by several tasks.
+    in_blocks = exact_duplicates.exact_duplicates(table(spark, texts), block=100)
+    assert {r.doc_id: r for r in in_blocks.collect()} == got
     kept = exact_duplicates.without_copies(table(spark, texts))
     assert kept.count() == len(set(plain)) and kept.columns == table(spark, texts).columns
 
 
+def test_blocks_give_the_fingerprint_of_the_whole_text(spark, texts):
+    source = table(spark, texts).selectExpr("doc_id as doc", "text")
+    got = {r.id: r.print for r in exact_duplicates._fingerprints(source, 100).collect()}
+    assert got == {i: exact_duplicates.fingerprint(exact_duplicates.normalised(t)) for i, t in enumerate(texts)}
+
+
 def test_fingerprints_compose():
     data = random.Random(2).randbytes(200_000)
     left, right = data[:60_000], data[60_000:120_000]
