@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from airpanel.llm import tables
 
 
-def _star(edges: DataFrame, large: bool) -> DataFrame:
+def _star(edges: DataFrame, large: bool, total: int) -> DataFrame:
     """One step of the alternating star method: hang neighbours on the smallest node around.
 
     The large star does this for a node's larger neighbours, the small star for its smaller ones.
+    ``total`` is about the number of edges. A node with a large share of them doesn't burden one task.
     """
     if large:
         around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         around = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    lowest = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    hung = around.join(lowest, "a")
+    lowest = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("degree"))
+    hung = tables.joined(around, lowest, ["a"], "degree", total)
     if large:
         moved = hung.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:
@@ -34,11 +35,12 @@ def components(edges: DataFrame) -> DataFrame:
     """
     now = tables.stored(edges.where("a != b").select("a", "b").distinct())
     before = None
+    total = now.count()
     while True:
-        now = tables.stored(_star(_star(now, True), False))
+        now = tables.stored(_star(_star(now, True, total), False, total))
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
         if state == before:
             break
-        before = state
+        before, total = state, state[0]
     roots = now.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

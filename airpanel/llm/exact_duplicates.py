@@ -132,7 +132,7 @@ def _unequal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["print", "n_bytes"])
 
 
-def _collisions(docs: DataFrame, digests: DataFrame) -> DataFrame:
+def _collisions(docs: DataFrame, digests: DataFrame, total: int) -> DataFrame:
     """(print, n_bytes) of the groups whose texts are not all the same.
 
     A group is dealt out in parts of about COPIES_PER_TASK rows. Its reference text goes to every
@@ -140,7 +140,7 @@ def _collisions(docs: DataFrame, digests: DataFrame) -> DataFrame:
     """
     groups = (digests.groupBy("print", "n_bytes").agg(F.count("*").alias("copies"), F.min("id").alias("first"))
               .where("copies > 1").withColumn("parts", F.ceil(F.col("copies") / COPIES_PER_TASK).cast("int")))
-    wanted = (digests.join(groups, ["print", "n_bytes"])
+    wanted = (tables.joined(digests.select("id", "print", "n_bytes"), groups, ["print", "n_bytes"], "copies", total)
               .select("id", "print", "n_bytes", F.col("id").eqNullSafe(F.col("first")).alias("leads"), "parts")
               .distinct()
               .withColumn("part", F.explode(F.when(F.col("leads"), F.sequence(F.lit(0), F.col("parts") - 1))
@@ -162,14 +162,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     digests = _fingerprints(source, block)
     # Where a fingerprint stands for several texts, the SHA-256 tells them apart.
-    split = _collisions(source, digests).withColumn("several", F.lit(True))
+    total = digests.count()
+    split = _collisions(source, digests, total).withColumn("several", F.lit(True))
     classed = (digests.join(split, ["print", "n_bytes"], "left")
                .withColumn("text_class", F.when(F.col("several"), F.col("text_sha256")).otherwise("")).drop("several"))
     keys = ["print", "n_bytes", "text_class"]
     keepers = classed.groupBy(*keys).agg(
         F.min(F.struct((-F.col("n_points")).alias("a"), F.col("id").isNull().alias("b"), "id", "row")).alias("keep"),
         F.count("*").alias("group_size"))
-    return classed.join(keepers, keys).select(
+    return tables.joined(classed, keepers, keys, "group_size", total).select(
         F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
 

@@ -203,8 +203,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
                          .withColumn("row", F.monotonically_increasing_id()))
     filled = rows.where("size > 0")
     texts = tables.stored(filled.groupBy("size", "set_hash").agg(
-        F.min(F.struct("row", "id")).alias("r"), F.first(F.xxhash64("prefix")).alias("prefix_hash"))
-        .select(F.col("r.row").alias("t"), F.col("r.id").alias("id"), "size", "set_hash", "prefix_hash"))
+        F.min(F.struct("row", "id")).alias("r"), F.first(F.xxhash64("prefix")).alias("prefix_hash"),
+        F.min("id").alias("smallest_id"), F.count("*").alias("copies"))
+        .select(F.col("r.row").alias("t"), F.col("r.id").alias("id"), "size", "set_hash", "prefix_hash", "smallest_id", "copies"))
     groups = texts.groupBy("size", "prefix_hash").agg(F.min("t").alias("g"))
     member = tables.stored(texts.select("t", "size", "prefix_hash").join(groups, ["size", "prefix_hash"]).select("t", "g"))
     leads = member.where("t = g").select("t")
@@ -265,15 +266,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     rest = (across.unionByName(inside).join(a, "ga").join(b, "gb").where("ca != cb and (ga != gb or a < b)").select("a", "b"))
     links = links.unionByName(_linked(able(rest), texts, source, n, percent))
 
-    final = tables.stored(components(links))
-    named = (filled.join(texts.select("t", "size", "set_hash"), ["size", "set_hash"])
-             .join(final, F.col("t") == F.col("node"), "left")
-             .select("row", "id", F.coalesce("component", "t").alias("c")))
-    smallest = named.groupBy("c").agg(F.min("id").alias("component_id"))
-    whole = named.join(smallest, "c").select("row", "component_id")
-    return (rows.select("row", "id", "size").join(whole, "row", "left")
-            .select(F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"),
-                    F.coalesce("component_id", "id").alias("component_id")))
+    # Components are named text by text; then each row takes the name of its text.
+    total = rows.count()
+    placed = tables.stored(texts.join(components(links), F.col("t") == F.col("node"), "left")
+                           .select("size", "set_hash", "copies", "smallest_id", F.coalesce("component", "t").alias("c")))
+    smallest = placed.groupBy("c").agg(F.min("smallest_id").alias("component_id"), F.count("*").alias("n_texts"))
+    named = tables.stored(tables.joined(placed.select("size", "set_hash", "copies", "c"), smallest, ["c"], "n_texts", total)
+                          .select("size", "set_hash", "copies", "component_id"))
+    whole = (tables.joined(filled.select("id", "size", "set_hash"), named, ["size", "set_hash"], "copies", total)
+             .select("id", "size", "component_id"))
+    without = rows.where("size = 0").select("id", "size", F.col("id").alias("component_id"))
+    return whole.unionByName(without).select(
+        F.col("id").alias(id_col), F.col("size").cast("long").alias("n_shingles"),
+        F.coalesce("component_id", "id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from airpanel.session import shared_dir
 
 SPACES = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
+HEAVY_KEYS = 1000
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +30,19 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def joined(rows: DataFrame, side: DataFrame, keys: list[str], weight: str, total: int) -> DataFrame:
+    """Inner join of ``rows`` with ``side``, which has each key once and the number of its rows in ``weight``.
+
+    A key that holds a thousandth (one in HEAVY_KEYS) of all ``total`` rows or more is heavy. There are a thousand
+    at most, which are sent to all tasks, and their rows stay where they are. Only the other rows are shuffled.
+    """
+    heavy = F.col(weight) * HEAVY_KEYS >= total
+    others = [c for c in side.columns if c not in keys]
+    met = rows.join(F.broadcast(side.where(heavy).select(*keys, F.struct(*others).alias("heavy"))), keys, "left")
+    rest = met.where("heavy is null").drop("heavy").join(side.where(~heavy), keys)
+    return met.where("heavy is not null").select(*[c for c in met.columns if c != "heavy"], "heavy.*").unionByName(rest)
+
+
 def fold(id_col: str, folds: int) -> Column:
     """The fold of a row, from the CRC-32 of its id as text; rows without an id are in fold 0."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(0))
