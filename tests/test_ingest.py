@@ -56,6 +56,14 @@ def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
     assert sorted(map(str, readings.collect())) == sorted(map(str, ingest.ingest_readings(raw)[0].collect()))
 
 
+def test_quality_report_moves_every_reading_once(renamed, monkeypatch, capsys):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 2)
+    report = ingest.quality_report(renamed)
+    assert _plan(report, capsys).count("hashpartitioning(state_code") == 1
+    row = report.first()
+    assert (row["rows"], row["exact_repeats"], row["superseded"]) == (8, 1, 3)
+
+
 def test_statistics_leave_the_readings_in_place_for_their_labels(renamed, capsys):
     plan = _plan(annual.particle_stats(ingest.ingest_readings(renamed)[0]), capsys)
     assert "date_local" in plan and "hashpartitioning(coalesce(year" not in plan
