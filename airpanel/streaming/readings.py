@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,9 +35,8 @@ def merge_versions(existing: DataFrame, batch: DataFrame) -> DataFrame:
     ``existing`` holds stored rows (with ``revision_dates``); ``batch`` holds tagged raw rows.
     """
     rows = existing.select(*STORED_COLUMNS).unionByName(_with_revisions(batch))
-    key = Window.partitionBy(*ingest.READING_KEY)
-    ordered = key.orderBy(F.col("date_of_last_change").desc(), F.col("arithmetic_mean").desc_nulls_last())
-    dates = F.array_sort(F.array_distinct(F.flatten(F.collect_list("revision_dates").over(key))))
+    ordered, whole = ingest.revision_windows()
+    dates = F.array_sort(F.array_distinct(F.flatten(F.collect_list("revision_dates").over(whole))))
     return (rows.withColumn("_rn", F.row_number().over(ordered))
                 .withColumn("revision_dates", dates)
                 .where(F.col("_rn") == 1)
@@ -83,12 +82,12 @@ def upsert_readings(spark: SparkSession, raw_batch: DataFrame, path: str, quaran
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("batch_id").parquet(quarantine_path))
     good = sinks.staged(parts.good.select(*ingest.READING_COLUMNS))
-    hit = partitions_of(good, PARTITIONS)
+    names = [*COUNTY, "state_name", "county_name"]
+    own = sinks.staged(good.select(*names).distinct())
+    hit = partitions_of(own, PARTITIONS)
     if not hit:
         return None
     existing = versions.read(spark, path, stored_schema(spark)).where(partition_filter(PARTITIONS, hit))
-    names = [*COUNTY, "state_name", "county_name"]
-    own = good.select(*names).distinct()
     before = existing.select(*names).distinct().join(own, COUNTY, "left_semi")
     groups = sinks.staged(own.unionByName(before).select(*PARTITIONS, "state_name", "county_name").distinct())
     versions.replace_partitions(merge_versions(existing, good), path, PARTITIONS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airpanel.operators import annual, ingest
 from airpanel.sources.tables import DAILY_READING
+from airpanel.streaming import readings as R
 
 FILE = "air_CO_daily/daily_CO_2019.csv"
 
@@ -64,6 +65,12 @@ def test_quality_report_moves_every_reading_once(renamed, monkeypatch, capsys):
     assert (row["rows"], row["exact_repeats"], row["superseded"]) == (8, 1, 3)
 
 
+def test_merging_passes_once_over_the_versions(spark, renamed, capsys):
+    good = ingest.split_readings(renamed).good
+    stored = R._with_revisions(good)
+    assert _plan(R.merge_versions(stored, good), capsys).count("- Window ") == 1
+
+
 def test_statistics_leave_the_readings_in_place_for_their_labels(renamed, capsys):
     plan = _plan(annual.particle_stats(ingest.ingest_readings(renamed)[0]), capsys)
     assert "date_local" in plan and "hashpartitioning(coalesce(year" not in plan
