@@ -34,6 +34,13 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 ROWS_PER_PARTITION = 200_000
+# With fewer rows a task costs more than it saves.
+LEAST_ROWS_PER_PARTITION = 25_000
+
+
+def training_partitions(rows: int, cores: int) -> int:
+    """Partitions for ``rows`` training rows: enough for all ``cores`` if each gets a worthwhile share, more if they grow large."""
+    return max(1, math.ceil(rows / ROWS_PER_PARTITION), min(cores, math.ceil(rows / LEAST_ROWS_PER_PARTITION)))
 
 
 def fit_gbt(train: DataFrame, features: Sequence[str], label: str, trees: int, step: float, depth: int,
@@ -41,12 +48,12 @@ def fit_gbt(train: DataFrame, features: Sequence[str], label: str, trees: int, s
     """Squared-error gradient boosting with every row and feature used by every tree.
 
     Each boosting round runs a few Spark jobs, so on a small panel the per-task cost dominates:
-    the training rows are cached in as many partitions as their size needs (one per
-    ``ROWS_PER_PARTITION`` rows) instead of the session default.
+    the training rows are cached in as many partitions as their number needs (see
+    ``training_partitions``) instead of the session default.
     """
     rows = assemble(train, features).select(FEATURES_COL, label)
-    n = rows.count()
-    rows = rows.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION))).cache()
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    rows = rows.repartition(training_partitions(rows.count(), cores)).cache()
     gbt = GBTRegressor(featuresCol=FEATURES_COL, labelCol=label, predictionCol="prediction", maxIter=trees,
                        stepSize=step, maxDepth=depth, subsamplingRate=1.0, featureSubsetStrategy="all",
                        lossType="squared", seed=seed)

@@ -92,3 +92,11 @@ def test_held_out_scores_laws(spark):
     pdf["prediction"] = 2.5
     row = TR.held_out_scores(spark.createDataFrame(pdf), "rate").collect()[0]
     assert abs(row.r2) < 1e-12 and row.rmse > 0
+
+
+def test_training_rows_use_the_cores_once_they_are_many():
+    assert TR.training_partitions(0, 12) == 1
+    assert TR.training_partitions(5_000, 12) == 1
+    assert TR.training_partitions(200_000, 12) == 8
+    assert TR.training_partitions(1_000_000, 12) == 12
+    assert TR.training_partitions(10_000_000, 12) == 50
