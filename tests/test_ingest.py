@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airpanel.operators import annual, ingest
+from airpanel.plans import exposure
 from airpanel.sources.tables import DAILY_READING
 from airpanel.streaming import readings as R
 
@@ -49,6 +50,16 @@ def test_readings_of_one_state_are_those_of_the_whole_table(renamed):
     assert sorted(r["arithmetic_mean"] for r in got.collect()) == [4.0, 5.0]
 
 
+def test_statistics_from_files_compare_only_the_states_readings(renamed, spark, tmp_path, monkeypatch):
+    (tmp_path / FILE).parent.mkdir()
+    renamed.toPandas().to_csv(tmp_path / FILE, index=False)
+    compared, whole = [], ingest.latest_revision
+    monkeypatch.setattr(ingest, "latest_revision", lambda good, *args, **more: compared.append(good) or whole(good, *args, **more))
+    row, = exposure.csv_yearly_stats(spark, str(tmp_path), str(tmp_path / "out"), "Aurelia").collect()
+    assert (row["year"], row["county"], row["min_val"], row["max_val"]) == (2019, "Elk", 4.0, 5.0)
+    assert {r["state_code"] for good in compared for r in good.collect()} == {"07", "08"}
+
+
 def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(ingest, "ROWS_PER_TASK", 10)
     raw = _frame(spark, [("07", str(i % 60), "Aurelia", 1 + i % 3, float(i)) for i in range(100)])
